@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveycal.operators import calibrate, checks, prepare, recode, weights
+from surveycal.operators import calibrate, checks, geography, prepare, recode, weights
 from surveycal.plans import weighting
 from surveycal.plans.tables import load_tables
 from surveycal.session import cut_lineage, join_path, output_dir
@@ -462,3 +462,77 @@ def quarantine_invalid_uploads(spark: SparkSession, folder: str) -> DataFrame:
     bad = cut_lineage(checks.quarantine_invalid_uploads(prepare.latest_respondents(t.respondents), t.frame))
     bad.write.mode("overwrite").parquet(join_path(output_dir(spark), "quarantined_respondents"))
     return bad.select("studyid", "reason")
+
+
+# ---------------------------------------------------------- area repair
+
+
+def _repair(spark: SparkSession, folder: str) -> geography.AreaRepair:
+    """Area repair of the complete-answer sampled cohort against all current rows."""
+    latest = _latest(spark, folder)
+    cohort = geography.repair_cohort(prepare.split_cohorts(latest))
+    return geography.AreaRepair(cohort, latest)
+
+
+def area_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """People per (current area, weighting area) pair over all current rows."""
+    return geography.area_crosswalk(_latest(spark, folder))
+
+
+def conflicting_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled households whose members carry more than one weighting area."""
+    return _repair(spark, folder).conflicts
+
+
+def conflict_member_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member of a conflicting household with the area that member carries."""
+    return _repair(spark, folder).member_areas
+
+
+def household_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """One normalised postal code and city per conflicting household, and its route."""
+    return _repair(spark, folder).addresses
+
+
+def postal_backoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate area pairs of postal-route households at their final prefix."""
+    return _repair(spark, folder).postal_backoff()
+
+
+def postal_vote(spark: SparkSession, folder: str) -> DataFrame:
+    """Postal-route candidates with the winning areas noted."""
+    return _repair(spark, folder).postal_vote()
+
+
+def city_match(spark: SparkSession, folder: str) -> DataFrame:
+    """City-route candidates, noted where a member shares the area."""
+    return _repair(spark, folder).city_match()
+
+
+def largest_area_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest crosswalk pairs among member areas for households without an address."""
+    return _repair(spark, folder).no_address()
+
+
+def area_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate row of all routes, winners noted; also written as a dated CSV."""
+    audit = cut_lineage(_repair(spark, folder).audit())
+    write_dated_csv(audit, output_dir(spark), "chsa_by_address")
+    return audit
+
+
+def apply_area_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repair-cohort person with one area per household, original and chosen kept."""
+    return _repair(spark, folder).repaired().select(
+        "studyid", "hh_id", "chsa_pre_2023", "impute_chsa_pre_2023", "chsa_pre_2023_orig"
+    )
+
+
+def area_repair_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Conflicting households and members by repair route and deciding note."""
+    return _repair(spark, folder).summary()
+
+
+def design_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Design checks of the repaired cohort: null cluster or stratum, cluster in several strata."""
+    return checks.design_check(_repair(spark, folder).repaired(), "hh_id", "chsa_pre_2023", nest=False)

@@ -50,3 +50,121 @@ complete_self AS (
   SELECT studyid, hh_id, chsa_pre_2023, age, age_group, gender FROM banded
   WHERE cohort = 'self_selected' AND chsa_pre_2023 IS NOT NULL AND gender IS NOT NULL AND age_group IS NOT NULL
 )
+,
+-- Area repair: evidence (current rows of every type), crosswalk, conflicting households.
+ev AS (
+  SELECT CAST(id AS VARCHAR) AS studyid, hh_id, chsa, chsa_pre_2023,
+         upper(regexp_replace(addr_mpostalcode, '\s+', '', 'g')) AS postal,
+         upper(regexp_replace(addr_mcity, '^\s+|\s+$', '', 'g')) AS city
+  FROM current
+),
+crosswalk AS (
+  SELECT chsa, chsa_pre_2023, count(*) AS n FROM current WHERE chsa_pre_2023 IS NOT NULL GROUP BY ALL
+),
+repair AS (
+  SELECT * FROM split WHERE cohort = 'sampled' AND hh_id IS NOT NULL AND chsa_pre_2023 IS NOT NULL
+),
+conflicts AS (
+  SELECT hh_id, count(DISTINCT chsa_pre_2023) AS n_areas, count(*) AS members
+  FROM repair GROUP BY hh_id HAVING count(DISTINCT chsa_pre_2023) >= 2
+),
+members AS (
+  SELECT studyid, hh_id, chsa_pre_2023 FROM repair WHERE hh_id IN (SELECT hh_id FROM conflicts)
+),
+addr AS (
+  SELECT c.hh_id, p.postal, ci.city,
+         CASE WHEN p.postal IS NOT NULL THEN 'postal' WHEN ci.city IS NOT NULL THEN 'city' ELSE 'none' END AS route
+  FROM conflicts c
+  LEFT JOIN (
+    SELECT hh_id, postal FROM (
+      SELECT hh_id, postal, row_number() OVER (PARTITION BY hh_id ORDER BY count(*) DESC, postal) AS rn
+      FROM ev WHERE postal IS NOT NULL AND hh_id IN (SELECT hh_id FROM conflicts) GROUP BY hh_id, postal
+    ) WHERE rn = 1
+  ) p USING (hh_id)
+  LEFT JOIN (
+    SELECT hh_id, city FROM (
+      SELECT hh_id, city, row_number() OVER (PARTITION BY hh_id ORDER BY count(*) DESC, city) AS rn
+      FROM ev WHERE city IS NOT NULL AND hh_id IN (SELECT hh_id FROM conflicts) GROUP BY hh_id, city
+    ) WHERE rn = 1
+  ) ci USING (hh_id)
+),
+-- Postal back-off, literally: every prefix, counting pairs among rows whose code contains it.
+prefixes AS (
+  SELECT hh_id, k, substr(postal, 1, k) AS q FROM (
+    SELECT hh_id, postal, unnest(range(least(length(postal), 2), length(postal) + 1)) AS k
+    FROM addr WHERE route = 'postal'
+  )
+),
+prefix_groups AS (
+  SELECT p.hh_id, p.k, p.q,
+         (SELECT count(*) FROM (SELECT DISTINCT e.chsa, e.chsa_pre_2023 FROM ev e WHERE contains(e.postal, p.q))) AS g
+  FROM prefixes p
+),
+final_prefix AS (
+  SELECT hh_id, coalesce(max(k) FILTER (WHERE g >= 2), min(k)) AS k FROM prefix_groups GROUP BY hh_id
+),
+backoff AS (
+  SELECT f.hh_id, p.q AS matched_prefix, e.chsa, e.chsa_pre_2023, count(*) AS n
+  FROM final_prefix f JOIN prefixes p USING (hh_id, k) JOIN ev e ON contains(e.postal, p.q)
+  GROUP BY ALL
+),
+vote0 AS (
+  SELECT *, count(*) OVER (PARTITION BY hh_id) AS rows_, max(n) OVER (PARTITION BY hh_id) AS maxn
+  FROM backoff WHERE chsa_pre_2023 IS NOT NULL
+),
+vote AS (
+  SELECT chsa, chsa_pre_2023, n, hh_id,
+         CASE WHEN rows_ = 1 THEN 'postal code-based match'
+              WHEN max(CASE WHEN n = maxn THEN 1 ELSE 0 END) OVER (PARTITION BY hh_id, chsa_pre_2023) = 1
+              THEN 'largest chsa_pre_2023' END AS note
+  FROM vote0
+),
+fb_all AS (
+  SELECT cw.chsa, cw.chsa_pre_2023, cw.n, m.hh_id FROM members m JOIN crosswalk cw USING (chsa_pre_2023)
+),
+fb_ranked AS (SELECT *, max(n) OVER (PARTITION BY hh_id) AS best FROM fb_all),
+no_addr AS (
+  SELECT chsa, chsa_pre_2023, n, hh_id, 'largest chsa x chsa_pre_2023; no pc or city' AS note
+  FROM fb_ranked WHERE n = best AND hh_id IN (SELECT hh_id FROM addr WHERE route = 'none')
+),
+city_cand AS (
+  SELECT a.hh_id, e.chsa, e.chsa_pre_2023, count(*) AS n
+  FROM addr a JOIN ev e ON e.city = a.city
+  WHERE a.route = 'city' AND e.chsa_pre_2023 IS NOT NULL GROUP BY ALL
+),
+city_sc AS (
+  SELECT c.*, EXISTS (SELECT 1 FROM members m WHERE m.hh_id = c.hh_id AND m.chsa_pre_2023 = c.chsa_pre_2023) AS shared,
+         count(*) OVER (PARTITION BY c.hh_id) AS k
+  FROM city_cand c
+),
+city_any AS (SELECT *, bool_or(shared) OVER (PARTITION BY hh_id) AS anyshared FROM city_sc),
+city AS (
+  SELECT chsa, chsa_pre_2023, n, hh_id, CAST(NULL AS VARCHAR) AS note FROM city_any WHERE k = 1
+  UNION ALL
+  SELECT chsa, chsa_pre_2023, n, hh_id, CASE WHEN shared THEN 'city-based match; no pc' END
+  FROM city_any WHERE k >= 2 AND anyshared
+  UNION ALL
+  SELECT chsa, chsa_pre_2023, n, hh_id, 'largest chsa x chsa_pre_2023; no pc, no city match'
+  FROM fb_ranked WHERE n = best AND hh_id IN (SELECT hh_id FROM city_any WHERE k >= 2 AND NOT anyshared)
+),
+audit AS (SELECT * FROM vote UNION ALL SELECT * FROM city UNION ALL SELECT * FROM no_addr),
+decide AS (
+  SELECT c.hh_id,
+    coalesce(
+      (SELECT a.chsa_pre_2023 FROM audit a WHERE a.hh_id = c.hh_id AND a.note IS NOT NULL
+       ORDER BY a.n DESC, a.chsa_pre_2023 LIMIT 1),
+      CASE WHEN (SELECT count(*) FROM audit a WHERE a.hh_id = c.hh_id) = 1
+           THEN (SELECT max(a.chsa_pre_2023) FROM audit a WHERE a.hh_id = c.hh_id) END,
+      (SELECT f.chsa_pre_2023 FROM fb_all f WHERE f.hh_id = c.hh_id ORDER BY f.n DESC, f.chsa_pre_2023 LIMIT 1)
+    ) AS chosen,
+    coalesce(
+      (SELECT a.note FROM audit a WHERE a.hh_id = c.hh_id AND a.note IS NOT NULL
+       ORDER BY a.n DESC, a.chsa_pre_2023 LIMIT 1),
+      'no noted candidate') AS decided_by
+  FROM conflicts c
+),
+repaired AS (
+  SELECT r.studyid, r.hh_id, coalesce(d.chosen, r.chsa_pre_2023) AS chsa_pre_2023,
+         d.chosen AS impute_chsa_pre_2023, r.chsa_pre_2023 AS chsa_pre_2023_orig
+  FROM repair r LEFT JOIN decide d USING (hh_id)
+)

@@ -168,3 +168,61 @@ repaired AS (
          d.chosen AS impute_chsa_pre_2023, r.chsa_pre_2023 AS chsa_pre_2023_orig
   FROM repair r LEFT JOIN decide d USING (hh_id)
 )
+,
+-- Answers melted to one distinct row per (person, column, answer) over every upload.
+long AS (
+  SELECT DISTINCT CAST(id AS VARCHAR) AS studyid, original_column, CAST(response AS INTEGER) AS response
+  FROM (UNPIVOT respondents ON q40agen, q41gen_c01, q41gen_c02, q41gen_c03, gen
+        INTO NAME original_column VALUE response)
+  WHERE response IS NOT NULL
+),
+sex AS (
+  SELECT studyid, f AS sex_female, i AS sex_intersex_indeterminate, m AS sex_male, p AS sex_pref_no,
+         CAST(f AS INTEGER) + CAST(i AS INTEGER) + CAST(m AS INTEGER) AS sex_count,
+         CASE WHEN CAST(f AS INTEGER) + CAST(i AS INTEGER) + CAST(m AS INTEGER) > 1 THEN 4
+              WHEN f THEN 1 WHEN i THEN 2 WHEN m THEN 3 WHEN p THEN 99 ELSE 100 END AS sex_response_combined,
+         CASE WHEN CAST(f AS INTEGER) + CAST(i AS INTEGER) + CAST(m AS INTEGER) > 1 THEN 'Reported multiple sex at birth'
+              WHEN f THEN 'Female' WHEN i THEN 'Intersex/Indeterminate' WHEN m THEN 'Male'
+              WHEN p THEN 'Prefer not to answer' ELSE 'MISSED A CASE' END AS sex_response_combined_description
+  FROM (SELECT studyid, bool_or(response = 1) AS f, bool_or(response = 2) AS i, bool_or(response = 3) AS m,
+               bool_or(response = 99) AS p
+        FROM long WHERE original_column = 'q40agen' GROUP BY studyid)
+),
+primary_gender AS (
+  SELECT DISTINCT studyid, response AS gdr_response_combined,
+         CASE response WHEN 1 THEN 'Man/Boy' WHEN 2 THEN 'Woman/Girl' WHEN 3 THEN 'Non-Binary Person'
+              WHEN 100 THEN 'Indeterminate' WHEN 88 THEN 'I don''t know/I am unsure'
+              WHEN 99 THEN 'Prefer not to answer' WHEN 80000 THEN 'Left a comment'
+              ELSE 'MISSED A CASE' END AS gdr_response_combined_description
+  FROM long WHERE original_column = 'q41gen_c01'
+),
+gflags AS (
+  SELECT *, CAST(gdr_man AS INTEGER) + CAST(gdr_woman AS INTEGER) + CAST(gdr_non_binary_person AS INTEGER) AS gdr_count
+  FROM (SELECT studyid, bool_or(response = 1) AS gdr_man, bool_or(response = 3) AS gdr_non_binary_person,
+               bool_or(response BETWEEN 101 AND 113) AS gdr_other, bool_or(response = 2) AS gdr_woman,
+               bool_or(response = 100) AS gdr_indeterminate, bool_or(response = 88) AS gdr_dont_know,
+               bool_or(response = 99) AS gdr_pref_no, bool_or(response = 80000) AS gdr_comment
+        FROM long WHERE starts_with(original_column, 'q41gen') GROUP BY studyid)
+),
+gbinary AS (
+  SELECT studyid, bm AS binary_man, bw AS binary_woman,
+         CAST(bm AS INTEGER) + CAST(bw AS INTEGER) AS gdr_binary_count,
+         CASE WHEN bm AND bw THEN 3 WHEN bm THEN 1 WHEN bw THEN 2 ELSE 100 END AS binary_response_combined,
+         CASE WHEN bm AND bw THEN 'Reported multiple gender' WHEN bm THEN 'Man/Boy' WHEN bw THEN 'Woman/Girl'
+              ELSE 'MISSED A CASE' END AS binary_response_combined_description
+  FROM (SELECT studyid, bool_or(response = 1) AS bm, bool_or(response = 2) AS bw
+        FROM long WHERE original_column = 'gen' GROUP BY studyid)
+),
+dates AS (
+  SELECT CAST(id AS VARCHAR) AS studyid, adob AS dob_num, CASE
+      WHEN length(CAST(adob AS VARCHAR)) = 8 THEN CAST(try_strptime(CAST(adob AS VARCHAR), '%Y%m%d') AS DATE)
+      WHEN length(CAST(adob AS VARCHAR)) = 6 THEN CAST(try_strptime(CAST(adob AS VARCHAR) || '15', '%Y%m%d') AS DATE)
+      WHEN length(CAST(adob AS VARCHAR)) = 4 THEN CAST(try_strptime(CAST(adob AS VARCHAR) || '0630', '%Y%m%d') AS DATE)
+      ELSE DATE '1800-01-01' END AS dob
+  FROM current WHERE adob IS NOT NULL
+),
+ages AS (
+  SELECT studyid, dob, dob_num, datediff('day', dob, DATE '2023-12-31') / 365.25 AS age_full,
+         CAST(floor(datediff('day', dob, DATE '2023-12-31') / 365.25) AS INTEGER) AS age
+  FROM dates
+)

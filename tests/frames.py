@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -21,6 +22,8 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:

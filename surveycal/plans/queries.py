@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveycal.operators import calibrate, checks, geography, prepare, recode, weights
+from surveycal.operators import calibrate, checks, geography, impute, prepare, recode, weights
 from surveycal.plans import weighting
 from surveycal.plans.tables import load_tables
 from surveycal.session import cut_lineage, join_path, output_dir
 from surveycal.sources.dated_csv import read_weighting_csv, write_dated_csv
+from surveycal.streaming.intake import run_intake
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -536,3 +537,47 @@ def area_repair_summary(spark: SparkSession, folder: str) -> DataFrame:
 def design_check(spark: SparkSession, folder: str) -> DataFrame:
     """Design checks of the repaired cohort: null cluster or stratum, cluster in several strata."""
     return checks.design_check(_repair(spark, folder).repaired(), "hh_id", "chsa_pre_2023", nest=False)
+
+
+# ------------------------------------------------------------- imputation
+
+IMPUTED_COLUMNS = ["studyid", "hh_id", "cdcsd", "chsa_pre_2023", "aq2hh_size_calc", "gender", "age", "age_group"]
+
+
+def _imputed(spark: SparkSession, folder: str, method: str) -> DataFrame:
+    cohort = _sampled_demographics(spark, folder).select(*IMPUTED_COLUMNS)
+    return impute.impute_demographics(cohort, impute.ImputeSettings(method=method))
+
+
+def impute_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled cohort with its five demographic columns imputed by chained random forests."""
+    return _imputed(spark, folder, "rf")
+
+
+def impute_cart(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled cohort imputed with donors from the leaves of one decision tree per column."""
+    return _imputed(spark, folder, "cart")
+
+
+def impute_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled cohort with the two-level gender drawn from a logistic model (other columns by tree donors)."""
+    return _imputed(spark, folder, "logreg")
+
+
+def impute_lasso(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled cohort with numeric and two-level columns drawn from L1-penalised models."""
+    return _imputed(spark, folder, "lasso")
+
+
+# -------------------------------------------------------------- streaming
+
+INTAKE_COLUMNS = [
+    "studyid", "id", "upld_survey_type", "gen", "chsa_pre_2023", "hh_id", "aq2hh_size_calc", "adob",
+    "submitted_at", "versions",
+]
+
+
+def stream_respondent_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondent uploads read as a stream and upserted into a current-respondents table."""
+    out = run_intake(spark, folder, file_glob="respondents*.parquet")
+    return out.select(*INTAKE_COLUMNS)

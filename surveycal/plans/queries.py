@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveycal.operators import calibrate, checks, geography, impute, prepare, recode, weights
-from surveycal.plans import weighting
+from surveycal.plans import pipeline, weighting
 from surveycal.plans.tables import load_tables
 from surveycal.session import cut_lineage, join_path, output_dir
 from surveycal.sources.dated_csv import read_weighting_csv, write_dated_csv
@@ -581,3 +581,53 @@ def stream_respondent_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Respondent uploads read as a stream and upserted into a current-respondents table."""
     out = run_intake(spark, folder, file_glob="respondents*.parquet")
     return out.select(*INTAKE_COLUMNS)
+
+
+# ------------------------------------------------------------ whole runs
+
+
+def _run_settings() -> pipeline.RunSettings:
+    return pipeline.RunSettings()
+
+
+def prepare_sampled_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Imputed, area-repaired sampled cohort; the cohort and the repair audit are saved as dated CSVs."""
+    t = _tables(spark, folder)
+    s = _run_settings()
+    latest = cut_lineage(prepare.latest_respondents(t.respondents))
+    sampled, audit = pipeline.prepare_sampled(latest, s)
+    write_dated_csv(audit, output_dir(spark), pipeline.AUDIT_STEM, s.run_date)
+    write_dated_csv(sampled, output_dir(spark), pipeline.SAMPLED_STEM, s.run_date)
+    return sampled
+
+
+def prepare_self_selected_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Imputed self-selected cohort (17 columns), saved as a dated CSV."""
+    t = _tables(spark, folder)
+    s = _run_settings()
+    latest = prepare.latest_respondents(t.respondents)
+    cohort = pipeline.prepare_self_selected(latest, s)
+    write_dated_csv(cohort, output_dir(spark), pipeline.SELF_SELECTED_STEM, s.run_date)
+    return cohort
+
+
+def survey_weighting_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run: the delivered 31-column weighted table, with all dated outputs written."""
+    return pipeline.run(spark, _tables(spark, folder), output_dir(spark), _run_settings())
+
+
+def resume_weighting_from_saved_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted table from the saved imputed cohorts of today's run.
+
+    When today's cohorts have not been saved yet, they are prepared (and saved) first.
+    """
+    t = _tables(spark, folder)
+    s = _run_settings()
+    out = output_dir(spark)
+    if not pipeline.saved_cohorts_exist(spark, out, s.run_date):
+        latest = cut_lineage(prepare.latest_respondents(t.respondents))
+        sampled, audit = pipeline.prepare_sampled(latest, s)
+        write_dated_csv(audit, out, pipeline.AUDIT_STEM, s.run_date)
+        write_dated_csv(sampled, out, pipeline.SAMPLED_STEM, s.run_date)
+        write_dated_csv(pipeline.prepare_self_selected(latest, s), out, pipeline.SELF_SELECTED_STEM, s.run_date)
+    return pipeline.resume_from_saved_cohorts(spark, t, out, s)

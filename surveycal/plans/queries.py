@@ -470,7 +470,7 @@ def quarantine_invalid_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def _repair(spark: SparkSession, folder: str) -> geography.AreaRepair:
     """Area repair of the complete-answer sampled cohort against all current rows."""
-    latest = _latest(spark, folder)
+    latest = cut_lineage(_latest(spark, folder))
     cohort = geography.repair_cohort(prepare.split_cohorts(latest))
     return geography.AreaRepair(cohort, latest)
 

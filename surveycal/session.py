@@ -74,8 +74,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used between iterations (raking sweeps, imputation rounds) so that a lost
     executor recomputes from the checkpoint rather than from the raw scan.
     """
+    from pyspark import StorageLevel
+
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing the checkpoint is a second job over the same
+    # partitions, which would otherwise recompute the whole plan.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def join_path(base: str, *parts: str) -> str:

@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from surveycal.functions.aggregates import broadcast_if_small, strict_sum, sum_or_zero
+from surveycal.functions.aggregates import broadcast_if_small, row_bound, strict_sum, sum_or_zero
 from surveycal.functions.codes import (
     age_group,
     binary_label,
@@ -25,6 +25,7 @@ __all__ = [
     "label_of",
     "normal_city",
     "normal_postal",
+    "row_bound",
     "sex_label",
     "size_floor",
     "strict_sum",

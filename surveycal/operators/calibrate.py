@@ -5,8 +5,10 @@ variables receives the same factor in every step, so people are aggregated to
 cells once (map-side partial sums), the sweeps run on the cell DataFrame (its
 size is bounded by the product of the margins' level counts, not by the data),
 and the final ``raked / starting`` cell ratio is broadcast back onto the people
-in a single projection.  Each sweep is checkpointed to the reliable checkpoint
-folder and only the largest cell change (a scalar) reaches the driver.
+in a single projection.  Each sweep is one small job: the new cell weights are
+cached while the largest cell change (a scalar) is computed for the driver, and
+every few sweeps they are written to the reliable checkpoint folder, so a lost
+executor replays at most those few sweeps over the cell table.
 """
 
 from __future__ import annotations
@@ -18,11 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveycal.functions.aggregates import broadcast_if_small, sum_or_zero
+from surveycal.functions.aggregates import broadcast_if_small, row_bound, sum_or_zero
 from surveycal.session import cut_lineage
 
 # Relative tolerance under which a weight counts as equal to a trim bound.
 BOUND_TOLERANCE = 1e-12
+# Raking sweeps between two reliable checkpoints of the cell table.
+SWEEPS_PER_CHECKPOINT = 10
 
 
 class CalibrationError(ValueError):
@@ -74,30 +78,37 @@ def rake_cells(
     variables = [v for v, _ in margins]
     cur = cells
     for i, (var, m) in enumerate(margins):
-        target = broadcast_if_small(
-            m.select(F.col("level").cast("string").alias(f"_lvl{i}"), F.col("freq").cast("double").alias(f"_t{i}"))
-        )
-        cur = cur.join(target, _level(var) == F.col(f"_lvl{i}"), "left").drop(f"_lvl{i}")
-    cur = cur.withColumn("w", F.col("w0"))
-    cur = cut_lineage(cur)
+        target = m.select(F.col("level").cast("string").alias(f"_lvl{i}"), F.col("freq").cast("double").alias(f"_t{i}"))
+        cur = cur.join(broadcast_if_small(target), _level(var) == F.col(f"_lvl{i}"), "left").drop(f"_lvl{i}")
+    cur = cut_lineage(cur.withColumn("w", F.col("w0")))
     if epsilon < 1:
         total = cur.agg(F.sum("w0")).first()[0] or 0.0
         tol = epsilon * total
     else:
         tol = epsilon
     sweeps = 0
+    cached = None
     for sweeps in range(1, max_sweeps + 1):
         nxt = cur.withColumn("w_prev", F.col("w"))
         for i, var in enumerate(variables):
             level_sum = F.sum("w").over(Window.partitionBy(var))
             nxt = nxt.withColumn("w", F.col("w") * F.try_divide(F.col(f"_t{i}"), level_sum))
-        nxt = cut_lineage(nxt)
+        if sweeps % SWEEPS_PER_CHECKPOINT == 0:
+            nxt = cut_lineage(nxt)
+        else:
+            nxt = nxt.persist()
         change = nxt.agg(F.max(F.abs(F.col("w") - F.col("w_prev")))).first()[0]
+        if cached is not None:
+            cached.unpersist()
+        cached = nxt if sweeps % SWEEPS_PER_CHECKPOINT else None
         cur = nxt.drop("w_prev")
         if change is None or change < tol:
             break
     else:
         warnings.warn(f"raking did not converge within {max_sweeps} sweeps", RuntimeWarning, stacklevel=2)
+    if cached is not None:
+        cur = cut_lineage(cur)
+        cached.unpersist()
     return cur.drop(*[f"_t{i}" for i in range(len(variables))]), sweeps
 
 
@@ -124,8 +135,10 @@ def rake(
     if check:
         check_levels(cells, margins)
     raked, _ = rake_cells(cells, margins, max_sweeps, epsilon)
+    # With matching levels the cells are at most the product of the margins' level counts.
+    bound = math.prod(row_bound(m) for _, m in margins) if check else None
     factors = broadcast_if_small(
-        raked.select(*variables, F.try_divide(F.col("w"), F.col("w0")).alias("_factor"))
+        raked.select(*variables, F.try_divide(F.col("w"), F.col("w0")).alias("_factor")), known_rows=bound
     )
     out = df.join(factors, variables, "left")
     return out.withColumn(out_col, F.when(eligible, F.col(weight) * F.col("_factor"))).drop("_factor")
@@ -138,12 +151,15 @@ def post_stratify(df: DataFrame, weight: str, variable: str, margin_df: DataFram
     """
     eligible = F.col(weight).isNotNull() & F.col(variable).isNotNull()
     sums = df.where(eligible).groupBy(variable).agg(F.sum(F.col(weight).cast("double")).alias("_sum"))
+    sums = cut_lineage(sums)
     check_levels(sums, [(variable, margin_df)])
     target = margin_df.select(F.col("level").cast("string").alias("_lvl"), F.col("freq").cast("double").alias("_t"))
+    # Levels match the margin's, so there is at most one factor per margin row.
     factors = broadcast_if_small(
         sums.join(target, _level(variable) == F.col("_lvl")).select(
             variable, F.try_divide(F.col("_t"), F.col("_sum")).alias("_factor")
-        )
+        ),
+        known_rows=row_bound(margin_df),
     )
     out = df.join(factors, variable, "left")
     return out.withColumn(out_col, F.when(eligible, F.col(weight) * F.col("_factor"))).drop("_factor")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveycal.functions.aggregates import broadcast_if_small, sum_or_zero
+from surveycal.functions.aggregates import broadcast_if_small, row_bound, sum_or_zero
 from surveycal.functions.dates import complete_birth_date
 
 
@@ -144,9 +144,8 @@ def margin_drift(weighted: DataFrame, margins: DataFrame, raked: str, trimmed: s
             F.lit(v).alias("variable"), F.col(v).cast("string").alias("level"), "raked", "trimmed"
         )
         sums = part if sums is None else sums.unionByName(part)
-    out = margins.select("variable", "level", F.col("freq").alias("census")).join(
-        broadcast_if_small(sums), ["variable", "level"], "left"
-    )
+    # Both sides are a few rows per margin level; adaptive execution plans the join.
+    out = margins.select("variable", "level", F.col("freq").alias("census")).join(sums, ["variable", "level"], "left")
     return out.select(
         "variable",
         "level",
@@ -158,11 +157,21 @@ def margin_drift(weighted: DataFrame, margins: DataFrame, raked: str, trimmed: s
 
 
 def response_rate_by_area(cohort: DataFrame, frame: DataFrame, area_col: str = "chsa_pre_2023") -> DataFrame:
-    """Responding households and people against sampled households in every frame area."""
-    per_area = cohort.groupBy(area_col).agg(
-        F.count_distinct("hh_id").alias("responding_hh"), F.count(F.lit(1)).alias("respondents")
+    """Responding households and people against sampled households in every frame area.
+
+    People are first restricted to frame areas (semi join with the broadcast
+    frame), so the per-area totals have at most one row per frame area and are
+    broadcast back onto the frame without counting them.
+    """
+    areas = row_bound(frame)
+    codes = broadcast_if_small(frame.select(F.col("chsa").alias(area_col)), known_rows=areas)
+    per_area = (
+        cohort.join(codes, area_col, "left_semi")
+        .groupBy(area_col)
+        .agg(F.count_distinct("hh_id").alias("responding_hh"), F.count(F.lit(1)).alias("respondents"))
     )
-    out = frame.join(broadcast_if_small(per_area), frame["chsa"] == per_area[area_col], "left")
+    per_area = broadcast_if_small(per_area, known_rows=areas)
+    out = frame.join(per_area, frame["chsa"] == per_area[area_col], "left")
     return out.select(
         "chsa",
         "sampled_hh",

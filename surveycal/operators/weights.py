@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveycal.functions.aggregates import broadcast_if_small, strict_sum
+from surveycal.functions.aggregates import broadcast_if_small, row_bound, strict_sum
 
 
 def _probability(p: float | str | Column) -> Column:
@@ -88,23 +88,25 @@ def household_classes(df: DataFrame, frame: DataFrame, area_col: str = "chsa_pre
 
     Both are null for an area outside the frame.
     """
-    classes = broadcast_if_small(frame_classes(frame))
+    classes = broadcast_if_small(frame_classes(frame), known_rows=row_bound(frame))
     hh = df.select("hh_id", area_col).distinct()
     return hh.join(classes, F.col(area_col) == F.col("chsa"), "left").select(
         "hh_id", area_col, "class", "sampled_hh"
     )
 
 
-def household_nonresponse(households: DataFrame) -> DataFrame:
+def household_nonresponse(households: DataFrame, classes_bound: int | None = None) -> DataFrame:
     """``adj1 = sampled_hh * base_wt / sum(base_wt over the class's distinct households)``.
 
     ``households`` has one row per distinct household with ``class``,
     ``sampled_hh`` and ``base_wt``.  Null when the class is null or any base
     weight in the class is null.  The adj1 of a class's households add up to its
-    sampled households.
+    sampled households.  ``classes_bound`` is the number of classes when known
+    (the frame's rows); the per-class totals, one row per class, are then
+    broadcast without counting them.
     """
     totals = households.groupBy("class").agg(strict_sum(F.col("base_wt")).alias("_class_base"))
-    totals = broadcast_if_small(totals.where(F.col("class").isNotNull()))
+    totals = broadcast_if_small(totals.where(F.col("class").isNotNull()), known_rows=classes_bound)
     out = households.join(totals, "class", "left")
     return out.withColumn(
         "adj1",
@@ -153,8 +155,9 @@ def nonresponse_weights(
     brings ``adj1`` and ``sum(v)`` to the persons.  Only that join shuffles the
     person rows.
     """
-    classes = broadcast_if_small(frame_classes(frame).withColumnRenamed("chsa", "_chsa"))
-    f = broadcast_if_small(frame.select(F.col("chsa").alias("_fchsa"), "census_hh"))
+    areas = row_bound(frame)
+    classes = broadcast_if_small(frame_classes(frame).withColumnRenamed("chsa", "_chsa"), known_rows=areas)
+    f = broadcast_if_small(frame.select(F.col("chsa").alias("_fchsa"), "census_hh"), known_rows=areas)
     p = (
         persons.join(classes, F.col(area_col) == F.col("_chsa"), "left")
         .join(f, F.col(area_col) == F.col("_fchsa"), "left")
@@ -166,7 +169,7 @@ def nonresponse_weights(
     )
     # One row per distinct household and area, with its member count.
     hh = p.groupBy("hh_id", area_col, "class", "sampled_hh", "base_wt").agg(F.count(F.lit(1)).alias("_m"))
-    hh = household_nonresponse(hh)
+    hh = household_nonresponse(hh, classes_bound=areas)
     hh = hh.withColumn("_v_part", F.col("base_wt") * F.col("adj1") * F.col("_m"))
     hh_tot = hh.groupBy("hh_id").agg(strict_sum(F.col("_v_part")).alias("_hh_v"))
     hh = hh.join(hh_tot, "hh_id").select(

@@ -7,9 +7,12 @@ run over whole tables and build on each other the way the weighting run does.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveycal.functions.aggregates import row_bound
 from surveycal.operators import calibrate, checks, geography, impute, prepare, recode, weights
 from surveycal.plans import pipeline, weighting
 from surveycal.plans.tables import load_tables
@@ -22,6 +25,54 @@ def _tables(spark: SparkSession, folder: str):
     return load_tables(spark, folder)
 
 
+class _Inputs:
+    """The tables of one folder and the intermediate results a query reads more than once.
+
+    Each result is built on first use.  Those read by several consumers are
+    written once under the checkpoint folder, so the raw respondents are
+    scanned and deduplicated once per query instead of once per consumer, and
+    the sampled and self-selected branches share the same current rows.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.tables = load_tables(spark, folder)
+
+    @cached_property
+    def current(self) -> DataFrame:
+        return cut_lineage(prepare.latest_respondents(self.tables.respondents), "current_respondents")
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return prepare.split_cohorts(self.current)
+
+    @cached_property
+    def sampled(self) -> DataFrame:
+        return cut_lineage(prepare.complete_sampled_cohort(self.split), "complete_sampled")
+
+    @cached_property
+    def self_selected(self) -> DataFrame:
+        return prepare.complete_self_selected_cohort(self.split)
+
+    @cached_property
+    def final(self) -> DataFrame:
+        return cut_lineage(weights.nonresponse_weights(self.sampled, self.tables.frame), "final_weights")
+
+    @cached_property
+    def raked(self) -> DataFrame:
+        return calibrate.rake(self.final, "final_wt", weighting.census_margins(self.tables.census), out_col="wt_rake")
+
+    @cached_property
+    def weighted(self) -> DataFrame:
+        """Sampled persons with design, non-response, raked and trimmed weights."""
+        trimmed = calibrate.trim_to_percentiles(cut_lineage(self.raked, "raked"), "wt_rake", "wt_rake_trim")
+        return cut_lineage(trimmed.select(*SAMPLED_WEIGHT_COLUMNS), "sampled_weights")
+
+    @cached_property
+    def delivered(self) -> DataFrame:
+        return weighting.blend_and_reweight(self.weighted, self.self_selected)
+
+
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.latest_respondents(_tables(spark, folder).respondents)
 
@@ -56,32 +107,29 @@ def complete_self_selected_cohort(spark: SparkSession, folder: str) -> DataFrame
 # ------------------------------------------------------------------ weights
 
 
-def _weighted_sampled(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    cohort = prepare.complete_sampled_cohort(prepare.split_cohorts(prepare.latest_respondents(t.respondents)))
-    return weighting.weight_sampled(cohort, t.frame, t.census)
+SAMPLED_WEIGHT_COLUMNS = [
+    "studyid",
+    "chsa_pre_2023",
+    "hh_id",
+    "age_group",
+    "gender",
+    "base_wt",
+    "adj1",
+    "adj2",
+    "final_wt",
+    "wt_rake",
+    "wt_rake_trim",
+]
 
 
 def weight_sampled_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Design, non-response, raked and trimmed weights of each complete sampled respondent."""
-    return _weighted_sampled(spark, folder).select(
-        "studyid",
-        "chsa_pre_2023",
-        "hh_id",
-        "age_group",
-        "gender",
-        "base_wt",
-        "adj1",
-        "adj2",
-        "final_wt",
-        "wt_rake",
-        "wt_rake_trim",
-    )
+    return _Inputs(spark, folder).weighted
 
 
 def represented_population(spark: SparkSession, folder: str) -> DataFrame:
     """How many people the sample represents by age group and gender (sum of raked weights)."""
-    w = _weighted_sampled(spark, folder).where(F.col("wt_rake").isNotNull())
+    w = _Inputs(spark, folder).raked.where(F.col("wt_rake").isNotNull())
     return w.groupBy("age_group", "gender").agg(
         F.count(F.lit(1)).alias("respondents"), F.sum("wt_rake").alias("represented")
     )
@@ -194,9 +242,8 @@ def attach_demographics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _complete(spark: SparkSession, folder: str):
-    t = _tables(spark, folder)
-    split = prepare.split_cohorts(prepare.latest_respondents(t.respondents))
-    return t, split, prepare.complete_sampled_cohort(split)
+    r = _Inputs(spark, folder)
+    return r.tables, r.split, r.sampled
 
 
 def area_stage_weight(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,12 +285,14 @@ def _households_with_base(t, c) -> DataFrame:
 def household_nonresponse(spark: SparkSession, folder: str) -> DataFrame:
     """Household non-response adjustment of each responding household."""
     t, _, c = _complete(spark, folder)
-    return weights.household_nonresponse(_households_with_base(t, c)).select("hh_id", "class", "adj1")
+    classes = row_bound(t.frame)
+    return weights.household_nonresponse(_households_with_base(t, c), classes_bound=classes).select(
+        "hh_id", "class", "adj1"
+    )
 
 
 def _final(spark: SparkSession, folder: str) -> DataFrame:
-    t, _, c = _complete(spark, folder)
-    return weights.nonresponse_weights(c, t.frame)
+    return _Inputs(spark, folder).final
 
 
 def person_nonresponse(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,35 +317,29 @@ def calibration_eligible(spark: SparkSession, folder: str) -> DataFrame:
 
 def rake(spark: SparkSession, folder: str) -> DataFrame:
     """Final weights raked to the census age and gender margins."""
-    t, _, c = _complete(spark, folder)
-    w = cut_lineage(weights.nonresponse_weights(c, t.frame))
-    raked = calibrate.rake(w, "final_wt", weighting.census_margins(t.census), out_col="wt_rake")
-    return raked.select("studyid", "age_group", "gender", "final_wt", "wt_rake")
+    return _Inputs(spark, folder).raked.select("studyid", "age_group", "gender", "final_wt", "wt_rake")
 
 
 def rake_subset(spark: SparkSession, folder: str) -> DataFrame:
     """Rake only the internet-mode respondents to the full census margins."""
-    t, split, c = _complete(spark, folder)
-    w = weights.nonresponse_weights(c, t.frame)
-    mode = split.select("studyid", "survey_mode")
-    subset = prepare.calibration_eligible(w, "final_wt", weighting.RAKE_VARIABLES).join(mode, "studyid")
-    subset = cut_lineage(subset.where(F.col("survey_mode") == 2))
-    raked = calibrate.rake(subset, "final_wt", weighting.census_margins(t.census), out_col="wt_rake")
+    r = _Inputs(spark, folder)
+    mode = r.split.select("studyid", "survey_mode")
+    subset = prepare.calibration_eligible(r.final, "final_wt", weighting.RAKE_VARIABLES).join(mode, "studyid")
+    subset = cut_lineage(subset.where(F.col("survey_mode") == 2), "rake_subset")
+    raked = calibrate.rake(subset, "final_wt", weighting.census_margins(r.tables.census), out_col="wt_rake")
     return raked.select("studyid", "age_group", "gender", "wt_rake")
 
 
 def post_stratify(spark: SparkSession, folder: str) -> DataFrame:
     """Final weights scaled so each census age group is matched exactly."""
-    t, _, c = _complete(spark, folder)
-    w = prepare.calibration_eligible(weights.nonresponse_weights(c, t.frame), "final_wt", weighting.RAKE_VARIABLES)
-    age = prepare.margin(prepare.population_margins(t.census), "age_group")
+    r = _Inputs(spark, folder)
+    w = prepare.calibration_eligible(r.final, "final_wt", weighting.RAKE_VARIABLES)
+    age = prepare.margin(prepare.population_margins(r.tables.census), "age_group")
     return calibrate.post_stratify(w, "final_wt", "age_group", age).select("studyid", "age_group", "final_wt", "wt_ps")
 
 
 def _raked_only(spark: SparkSession, folder: str) -> DataFrame:
-    t, _, c = _complete(spark, folder)
-    w = cut_lineage(weights.nonresponse_weights(c, t.frame))
-    return calibrate.rake(w, "final_wt", weighting.census_margins(t.census), out_col="wt_rake")
+    return _Inputs(spark, folder).raked
 
 
 def weight_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,48 +354,40 @@ def weight_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def trim_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Raked weights clamped to their 1st and 99th percentiles, total kept."""
-    return _weighted_sampled(spark, folder).select("studyid", "wt_rake", "wt_rake_trim")
-
-
-def _sampled_checkpointed(spark: SparkSession, folder: str) -> DataFrame:
-    return cut_lineage(weight_sampled_cohort(spark, folder))
+    return _Inputs(spark, folder).weighted.select("studyid", "wt_rake", "wt_rake_trim")
 
 
 def weighted_margins(spark: SparkSession, folder: str) -> DataFrame:
     """Trimmed-weight totals of the sampled cohort by age group, gender and area."""
-    return weighting.blending_margins(_sampled_checkpointed(spark, folder))
-
-
-def _self_selected(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.complete_self_selected_cohort(_split(spark, folder))
+    return weighting.blending_margins(_Inputs(spark, folder).weighted)
 
 
 def self_selected_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Starting weight of each self-selected respondent."""
-    margins = weighting.blending_margins(_sampled_checkpointed(spark, folder))
-    ss = calibrate.self_selected_weights(_self_selected(spark, folder), prepare.margin(margins, "chsa_pre_2023"))
+    r = _Inputs(spark, folder)
+    margins = weighting.blending_margins(r.weighted)
+    ss = calibrate.self_selected_weights(r.self_selected, prepare.margin(margins, "chsa_pre_2023"))
     return ss.select("studyid", "chsa_pre_2023", "final_wt")
 
 
 def blend_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Both cohorts with the weight each brings to the blend."""
-    sampled = _sampled_checkpointed(spark, folder)
-    margins = weighting.blending_margins(sampled)
-    return weighting.blend(sampled, _self_selected(spark, folder), margins).select(
+    r = _Inputs(spark, folder)
+    margins = cut_lineage(weighting.blending_margins(r.weighted), "blend_margins")
+    return weighting.blend(r.weighted, r.self_selected, margins).select(
         "studyid", "upld_survey_type", "chsa_pre_2023", "age_group", "gender", "final_wt", "wt_rake_trim", "final_wt2"
     )
 
 
 def _delivered(spark: SparkSession, folder: str) -> DataFrame:
-    sampled = _sampled_checkpointed(spark, folder)
-    return weighting.blend_and_reweight(sampled, _self_selected(spark, folder))
+    return _Inputs(spark, folder).delivered
 
 
 def rerake_blended(spark: SparkSession, folder: str) -> DataFrame:
     """Blended weights raked to the sampled cohort's weighted totals."""
-    sampled = _sampled_checkpointed(spark, folder)
-    margins = cut_lineage(weighting.blending_margins(sampled))
-    blended = cut_lineage(weighting.blend(sampled, _self_selected(spark, folder), margins))
+    r = _Inputs(spark, folder)
+    margins = cut_lineage(weighting.blending_margins(r.weighted), "blend_margins")
+    blended = cut_lineage(weighting.blend(r.weighted, r.self_selected, margins), "blended")
     raked = calibrate.rake(
         blended,
         "final_wt2",
@@ -364,7 +399,7 @@ def rerake_blended(spark: SparkSession, folder: str) -> DataFrame:
 
 def trim_blended(spark: SparkSession, folder: str) -> DataFrame:
     """Reraked blended weights trimmed to the delivered weight, with both bounds."""
-    d = cut_lineage(_delivered(spark, folder))
+    d = cut_lineage(_delivered(spark, folder), "delivered")
     lower, upper = calibrate.delivered_bounds(d, "wt_rake2")
     return d.select(
         "studyid",
@@ -389,7 +424,7 @@ DELIVERED_COLUMNS = [
 
 def blend_and_reweight(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered weight of both cohorts; also written as a dated CSV folder."""
-    d = cut_lineage(_delivered(spark, folder).select(*DELIVERED_COLUMNS))
+    d = cut_lineage(_delivered(spark, folder).select(*DELIVERED_COLUMNS), "delivered")
     write_dated_csv(d, output_dir(spark), "2_weighted_gender_age_geog")
     return d
 
@@ -403,9 +438,8 @@ def write_weighted_output(spark: SparkSession, folder: str) -> DataFrame:
 
 def trim_margin_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the first trim moved the weighted totals from the census margins."""
-    t = _tables(spark, folder)
-    w = _sampled_checkpointed(spark, folder)
-    return checks.margin_drift(w, prepare.population_margins(t.census), "wt_rake", "wt_rake_trim")
+    r = _Inputs(spark, folder)
+    return checks.margin_drift(r.weighted, prepare.population_margins(r.tables.census), "wt_rake", "wt_rake_trim")
 
 
 def weighted_population_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,8 +452,8 @@ def weighted_population_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def weight_audit(spark: SparkSession, folder: str) -> DataFrame:
     """One-row audit of the delivered weights."""
-    t = _tables(spark, folder)
-    return checks.weight_audit(_delivered(spark, folder), prepare.population_margins(t.census))
+    r = _Inputs(spark, folder)
+    return checks.weight_audit(r.delivered, prepare.population_margins(r.tables.census))
 
 
 def response_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:

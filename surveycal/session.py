@@ -1,14 +1,17 @@
 """Session settings, checkpoint and output locations.
 
 On a cluster the checkpoint folder comes from ``spark.checkpoint.dir`` (a shared
-file system such as HDFS or an object store).  Only when nothing is configured,
-as in local runs and tests, do we create a private folder.
+file system such as HDFS or an object store).  Only a local-mode session with
+nothing configured, as in development runs and tests, gets a private temporary
+folder; a cluster session without one is an error, because a folder on one
+machine does not survive the loss of that machine.
 """
 
 from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,13 +50,19 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of the session, created privately only if unset."""
+    """The reliable checkpoint folder of the session.
+
+    Taken from the context or ``spark.checkpoint.dir``; created privately only
+    for a local-mode session where neither is set.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS or object store) for cluster runs")
         configured = tempfile.mkdtemp(prefix="surveycal-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -68,22 +77,19 @@ def output_dir(spark: SparkSession) -> str:
     return base.rstrip("/") + "/surveycal-output"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return the short-lineage copy.
+def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the reliable checkpoint folder and return it read back.
 
-    Used between iterations (raking sweeps, imputation rounds) so that a lost
-    executor recomputes from the checkpoint rather than from the raw scan.
+    Used where a result is read several times or between iterations (raking
+    sweeps, imputation rounds): a lost executor then re-reads the written
+    table instead of recomputing from the raw scan.  Parquet keeps the copy
+    columnar and compressed, and later reads prune columns and push filters
+    down.  Each call writes to a new folder of its own.
     """
-    from pyspark import StorageLevel
-
-    checkpoint_dir(df.sparkSession)
-    # Persist first: writing the checkpoint is a second job over the same
-    # partitions, which would otherwise recompute the whole plan.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = join_path(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_path(base: str, *parts: str) -> str:

@@ -115,6 +115,34 @@ def level_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"))
 
 
+def effective_sample_size(df: DataFrame, weight: str = "wt_rake2_trim", area_col: str = "chsa_pre_2023") -> DataFrame:
+    """Kish effective sample size and design effect of ``weight``, per area and overall.
+
+    ``effective_n = (sum w)^2 / sum w^2`` is the number of equally weighted
+    respondents that would give the same precision; ``design_effect =
+    respondents / effective_n`` is the variance inflation caused by unequal
+    weights.  Rows with a null weight are left out.  One aggregation with a
+    rollup gives the area rows and the total row (``is_total``) together; a
+    null area is a level of its own.
+    """
+    w = F.col(weight).cast("double")
+    agg = df.where(F.col(weight).isNotNull()).rollup(area_col).agg(
+        F.grouping(area_col).alias("_g"),
+        F.count(F.lit(1)).alias("respondents"),
+        F.sum(w).alias("total_weight"),
+        F.sum(w * w).alias("_sq"),
+    )
+    n_eff = F.try_divide(F.col("total_weight") * F.col("total_weight"), F.col("_sq"))
+    return agg.select(
+        area_col,
+        (F.col("_g") == 1).alias("is_total"),
+        "respondents",
+        "total_weight",
+        n_eff.alias("effective_n"),
+        F.try_divide(F.col("respondents").cast("double"), n_eff).alias("design_effect"),
+    )
+
+
 def weight_audit(delivered: DataFrame, margins: DataFrame, weight: str = "wt_rake2_trim") -> DataFrame:
     """One row: row count, weight total, null counts, and the census gender margin total."""
     margin_total = (

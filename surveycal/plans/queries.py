@@ -456,6 +456,11 @@ def weight_audit(spark: SparkSession, folder: str) -> DataFrame:
     return checks.weight_audit(r.delivered, prepare.population_margins(r.tables.census))
 
 
+def effective_sample_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Kish effective sample size and design effect of the delivered weight, by area and overall."""
+    return checks.effective_sample_size(_Inputs(spark, folder).delivered, "wt_rake2_trim")
+
+
 def response_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Responding against sampled households in every frame area."""
     t, _, c = _complete(spark, folder)

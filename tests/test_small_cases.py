@@ -169,3 +169,22 @@ def test_population_margins_pick_subtotals(spark):
     )
     got = sorted(tuple(r) for r in prepare.population_margins(census).collect())
     assert got == [("age_group", "0 to 14 years", 11), ("gender", "Men+", 39), ("gender", "Women+", 41)]
+
+
+def test_effective_sample_size_by_area_and_total(spark):
+    from surveycal.operators import checks
+
+    rows = [("a", 1, 1.0), ("b", 1, 1.0), ("c", 1, 2.0), ("d", 2, 3.0), ("e", 2, None), ("f", None, 4.0)]
+    df = spark.createDataFrame(rows, "studyid string, chsa_pre_2023 int, w double")
+    got = {
+        (r["chsa_pre_2023"], r["is_total"]): r for r in checks.effective_sample_size(df, "w").collect()
+    }
+    assert set(got) == {(1, False), (2, False), (None, False), (None, True)}
+    one = got[(1, False)]
+    assert one["respondents"] == 3 and one["total_weight"] == 4.0
+    assert one["effective_n"] == pytest.approx(16 / 6)
+    assert one["design_effect"] == pytest.approx(3 / (16 / 6))
+    assert got[(2, False)]["respondents"] == 1 and got[(2, False)]["design_effect"] == pytest.approx(1.0)
+    total = got[(None, True)]
+    assert total["respondents"] == 5 and total["total_weight"] == 11.0
+    assert total["effective_n"] == pytest.approx(121 / 31)

@@ -7,6 +7,8 @@ run over whole tables and build on each other the way the weighting run does.
 
 from __future__ import annotations
 
+import datetime
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -496,11 +498,13 @@ def level_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows weighting cannot use, with their first failing reason.
 
-    The quarantined rows are also written to their own Parquet table.
+    The quarantined rows are also written to a new Parquet folder of their own
+    (one per run, named by date and a run id) under the output folder.
     """
     t = _tables(spark, folder)
     bad = cut_lineage(checks.quarantine_invalid_uploads(prepare.latest_respondents(t.respondents), t.frame))
-    bad.write.mode("overwrite").parquet(join_path(output_dir(spark), "quarantined_respondents"))
+    run = f"{datetime.date.today().isoformat()}-{uuid.uuid4().hex[:12]}"
+    bad.write.mode("errorifexists").parquet(join_path(output_dir(spark), "quarantined_respondents", run))
     return bad.select("studyid", "reason")
 
 

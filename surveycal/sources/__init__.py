@@ -6,7 +6,7 @@ from surveycal.sources.readers import (
     scan_respondents,
     scan_sampling_frame,
 )
-from surveycal.sources.dated_csv import dated_csv_path, read_weighting_csv, write_dated_csv
+from surveycal.sources.dated_csv import dated_csv_path, read_weighting_csv, saved_dated_csv_path, write_dated_csv
 
 __all__ = [
     "read_table",
@@ -15,5 +15,6 @@ __all__ = [
     "scan_sampling_frame",
     "dated_csv_path",
     "read_weighting_csv",
+    "saved_dated_csv_path",
     "write_dated_csv",
 ]

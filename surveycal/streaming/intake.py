@@ -28,20 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from surveycal.schemas import RESPONDENT_FIELDS, conform, lower_case_columns, struct_of
-from surveycal.session import checkpoint_dir, join_path, output_dir
+from surveycal.session import checkpoint_dir, join_path, output_dir, path_exists
 
 PAYLOAD = [name for name, _ in RESPONDENT_FIELDS if name not in ("id", "submitted_at")]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def _read_epochs(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     df = spark.read.option("basePath", path).parquet(path)
     return df if below is None else df.where(F.col("epoch") < below)

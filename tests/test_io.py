@@ -56,3 +56,20 @@ def test_dated_csv_round_trip(spark):
     assert back == sorted(tuple(r) for r in df.collect())
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
     assert "NA" in text and text.startswith("studyid,")
+
+
+def test_dated_outputs_are_versioned_not_overwritten(spark, tmp_path):
+    import datetime as dt
+
+    from surveycal.sources.dated_csv import read_weighting_csv, saved_dated_csv_path, write_dated_csv
+
+    day = dt.date(2024, 1, 2)
+    base = str(tmp_path)
+    first = write_dated_csv(spark.createDataFrame([(1,)], "a int"), base, "weights", day)
+    second = write_dated_csv(spark.createDataFrame([(2,)], "a int"), base, "weights", day)
+    assert first.endswith("weights_2024-01-02.csv") and second.endswith("weights_2024-01-02_2.csv")
+    assert saved_dated_csv_path(spark, base, "weights", day) == second
+    assert saved_dated_csv_path(spark, base, "weights", dt.date(2024, 1, 3)) is None
+    schema = spark.createDataFrame([(0,)], "a int").schema
+    assert [r["a"] for r in read_weighting_csv(spark, first, schema).collect()] == [1]
+    assert [r["a"] for r in read_weighting_csv(spark, second, schema).collect()] == [2]

@@ -9,13 +9,14 @@ so there is no watermark.
 Storage is two append-only, epoch-partitioned Parquet tables under the table
 folder:
 
-* ``versions/epoch=<n>`` - the distinct ``(id, submitted_at)`` pairs of batch n;
-* ``current/epoch=<n>``  - the merged current row of every id batch n touched.
-
-Batch n reads only epochs below n and overwrites its own partitions, so a batch
-replayed after a failure (the streaming checkpoint re-delivers it) writes the
-same files again: nothing is lost or counted twice.  The current table is the
-row of each id from its highest epoch.
+* ``versions/epoch=<n>/attempt=<a>`` - the distinct ``(id, submitted_at)`` pairs of batch n;
+* ``current/epoch=<n>/attempt=<a>``  - the merged current row of every id batch n touched.
+
+Batch n reads only epochs below n, and every attempt at a batch writes a new
+folder; nothing is overwritten.  A batch replayed after a failure (the
+streaming checkpoint re-delivers it) writes an identical second copy, which the
+readers absorb: versions are counted distinct, and the current table keeps
+each id's row from its highest epoch, where copies are equal.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ class RespondentIntake:
         rows = rows.select("id", "submitted_at", *PAYLOAD).persist()
         try:
             pairs = rows.select("id", "submitted_at").distinct()
-            pairs.write.mode("overwrite").parquet(join_path(self.versions_dir, f"epoch={epoch}"))
+            attempt = f"attempt={uuid.uuid4().hex}"
+            pairs.write.mode("errorifexists").parquet(join_path(self.versions_dir, f"epoch={epoch}", attempt))
             ids = rows.select("id").distinct()
 
             candidates = _latest_per_id(rows)
@@ -75,7 +77,7 @@ class RespondentIntake:
             seen = seen.where(F.col("epoch") <= epoch).join(ids, "id", "left_semi")
             versions = seen.groupBy("id").agg(F.count_distinct("submitted_at").cast("int").alias("versions"))
             out = merged.join(versions, "id")
-            out.write.mode("overwrite").parquet(join_path(self.current_dir, f"epoch={epoch}"))
+            out.write.mode("errorifexists").parquet(join_path(self.current_dir, f"epoch={epoch}", attempt))
         finally:
             rows.unpersist()
 

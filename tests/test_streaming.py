@@ -51,3 +51,20 @@ def test_intake_matches_latest_rows_across_restart(spark, odd_dir):
         for r in RespondentIntake(spark, table).current().collect()
     }
     assert got == _expected(spark, src)
+
+
+def test_replayed_batch_changes_nothing(spark, odd_dir):
+    src = os.path.join(odd_dir, "respondents.parquet")
+    raw = spark.read.parquet(src)
+    table = os.path.join(tempfile.mkdtemp(prefix="intake-replay-"), "table")
+    intake = RespondentIntake(spark, table)
+    first = raw.where(F.abs(F.hash("id", "submitted_at")) % 2 == 0)
+    second = raw.where(F.abs(F.hash("id", "submitted_at")) % 2 == 1)
+    intake.process_batch(first, 0)
+    intake.process_batch(second, 1)
+    # A failure after batch 1 was written makes the stream deliver it again.
+    intake.process_batch(second, 1)
+    rows = intake.current().collect()
+    assert len(rows) == len({r["id"] for r in rows})
+    got = {r["id"]: (r["submitted_at"], r["hh_id"], r["gen"], r["versions"]) for r in rows}
+    assert got == _expected(spark, src)

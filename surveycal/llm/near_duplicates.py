@@ -107,11 +107,13 @@ def links_within(keys: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray,
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The near-duplicate class of each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """The near-duplicate class of each row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``row_key`` and ``chosen``.
 
     Texts are linked if their shingle sets overlap by ``percent`` of their union
     or more.  ``component_id`` is the smallest id that links lead to, and ``kept``
     marks the rows with that id.  Null ids are passed over unless a class has no other.
+    ``row_key`` is the hash of id and text, and ``chosen`` marks one such key a class,
+    also where ids repeat or are null.
     """
 
     @F.pandas_udf("n long, key long, bands array<long>, sketch binary")
@@ -124,23 +126,29 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
             yield pd.DataFrame(rows, columns=["n", "key", "bands", "sketch"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    signed = cut_lineage(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("s")).select("doc_id", "text_hash", "s.*"), "signatures")
-    distinct = signed.where("n > 0").groupBy("key").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.first("bands").alias("bands"))
+    signed = cut_lineage(rows.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), sign("text").alias("s")).select("doc_id", "row_key", "s.*"), "signatures")
+    distinct = signed.where("n > 0").groupBy("key").agg(F.min("row_key").alias("row_key"), F.first("bands").alias("bands"))
     banded = distinct.select("key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a < last")
     candidates = components(banded.join(shared.drop("last"), "band").select("a", F.col("key").alias("b")))
-    links = cut_lineage(_confirmed(rows, signed, distinct.select("key", "row"), candidates, percent), "near-duplicates")
+    links = cut_lineage(_confirmed(rows, distinct.select("key", "row_key"), candidates, percent), "near-duplicates")
     # Equal sets share a key, so a class is a component of keys.
-    classes = signed.select("doc_id", "n", "key").join(components(links).withColumnRenamed("node", "key"), "key", "left")
+    classes = signed.select("doc_id", "row_key", "n", "key").join(components(links).withColumnRenamed("node", "key"), "key", "left")
     classes = classes.withColumn("class", F.coalesce("component", "key"))
-    smallest = classes.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    component = F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_key")).alias("first")
+    smallest = classes.where("n > 0").groupBy("class").agg(first)
+    component = F.when(F.col("n") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
     return classes.join(smallest, "class", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id",
+        F.col("n").alias("n_shingles"),
+        component.alias("component_id"),
+        F.col("doc_id").eqNullSafe(component).alias("kept"),
+        "row_key",
+        ((F.col("n") == 0) | (F.col("row_key") == F.col("first.row_key"))).alias("chosen"),
     )
 
 
-def _confirmed(rows: DataFrame, signed: DataFrame, distinct: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+def _confirmed(rows: DataFrame, distinct: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Links between the distinct sets of each candidate group."""
     groups = cut_lineage(candidates.join(distinct.withColumnRenamed("key", "node"), "node"), "candidates")
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
@@ -150,10 +158,10 @@ def _confirmed(rows: DataFrame, signed: DataFrame, distinct: DataFrame, candidat
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "own").alias("i"), F.greatest(i, "own").alias("j")))
     placed = groups.join(sizes, "component").withColumn("blocks", blocks).withColumn("own", own)
-    placed = placed.select("node", "component", "row.*", "blocks", F.explode(pair).alias("pair"))
+    placed = placed.select("node", "component", "row_key", "blocks", F.explode(pair).alias("pair"))
     pack = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.xxhash64("component", "pair"))
     placed = placed.withColumn("pack", pack)
-    wanted = placed.groupBy("doc_id", "text_hash", "node", "component").agg(F.collect_list("pack").alias("packs"))
+    wanted = placed.groupBy("row_key", "node", "component").agg(F.collect_list("pack").alias("packs"))
 
     @F.pandas_udf("key long, sketch binary, shingles binary")
     def full_set(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -161,9 +169,9 @@ def _confirmed(rows: DataFrame, signed: DataFrame, distinct: DataFrame, candidat
             sets = [s for s in shingle_sets(texts)]
             yield pd.DataFrame({"key": [set_key(s) for s in sets], "sketch": [odd_sketch(samples(s)) if len(s) else b"" for s in sets], "shingles": [s.tobytes() for s in sets]})
 
-    hashed = rows.withColumn("text_hash", F.xxhash64("text")).alias("r")
-    same_row = F.col("r.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("r.text_hash") == F.col("w.text_hash"))
-    found = hashed.join(wanted.alias("w"), same_row).select("node", "component", "packs", full_set("text").alias("s"))
+    # The join type is fixed so that texts move in the same way at every size.
+    keyed = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    found = keyed.join(wanted.hint("merge"), "row_key").select("component", "packs", full_set("text").alias("s"))
     members = found.select("component", "s.*", F.explode("packs").alias("pack"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveycal.llm import bpe, language, near_duplicates, quality, toxicity
+from surveycal.llm import bpe, decontamination, language, near_duplicates, personal_data, quality, toxicity
 from surveycal.llm.training import held_out
 from surveycal.session import join_path
 
@@ -68,4 +68,35 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of each document, and which one of each class to keep."""
-    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+    classes = near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+    return classes.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in the benchmark, and in which items."""
+    found = decontamination.decontaminate(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of the pattern matches, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs)).drop("text")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("personal", lambda s: s["by_pattern"])
+    counts = [_count_of(base, kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("personal")).alias("spans"))
+
+
+def _count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")

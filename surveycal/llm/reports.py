@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveycal.llm import bpe, decontamination, language, near_duplicates, personal_data, quality, toxicity
+from surveycal.llm import bpe, decontamination, language, near_duplicates, personal_data, quality, repeated_runs, toxicity
 from surveycal.llm.training import held_out
 from surveycal.session import join_path
 
@@ -100,3 +100,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def _count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of 35 words that also stand elsewhere."""
+    cut = repeated_runs.remove_repeats(read_table(spark, folder, "documents"), "words", 35)
+    return cut.select("doc_id", F.col("n").alias("n_words"), "n_removed", "kept_sha256")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the strings of 400 bytes that also stand elsewhere."""
+    cut = repeated_runs.remove_repeats(read_table(spark, folder, "documents"), "bytes", 400)
+    return cut.select("doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")

@@ -54,7 +54,7 @@ def check_levels(cells: DataFrame, margins: Sequence[Margin]) -> None:
         )
         part = only_data.unionByName(only_margin)
         problems = part if problems is None else problems.unionByName(part)
-    found = problems.limit(20).collect()
+    found = problems.collect()  # at most the levels of the data and of the margins
     if found:
         listed = ", ".join(f"{r['variable']}={r['level']!r} only in {r['side']}" for r in found)
         raise CalibrationError(f"raking levels do not match their margins: {listed}")

@@ -8,6 +8,7 @@ run over whole tables and build on each other the way the weighting run does.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import uuid
 from functools import cached_property
 
@@ -20,7 +21,7 @@ from surveycal.plans import pipeline, weighting
 from surveycal.plans.tables import load_tables
 from surveycal.session import cut_lineage, join_path, output_dir
 from surveycal.sources.dated_csv import read_weighting_csv, write_dated_csv
-from surveycal.streaming.intake import run_intake
+from surveycal.streaming.intake import run_intake, table_source
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -622,7 +623,8 @@ INTAKE_COLUMNS = [
 
 def stream_respondent_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Respondent uploads read as a stream and upserted into a current-respondents table."""
-    out = run_intake(spark, folder, file_glob="respondents*.parquet")
+    source, files = table_source(spark, join_path(folder, "respondents.parquet"))
+    out = run_intake(spark, source, file_glob=files)
     return out.select(*INTAKE_COLUMNS)
 
 
@@ -630,7 +632,13 @@ def stream_respondent_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_settings() -> pipeline.RunSettings:
-    return pipeline.RunSettings()
+    """Settings of one run; its outputs all carry the date on which it began."""
+    return pipeline.RunSettings(run_date=datetime.date.today())
+
+
+def _run_output(spark: SparkSession, folder: str) -> str:
+    """Where the runs over ``folder`` save their tables, so that no run resumes from another input's cohorts."""
+    return join_path(output_dir(spark), "inputs", hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16])
 
 
 def prepare_sampled_cohort(spark: SparkSession, folder: str) -> DataFrame:
@@ -639,8 +647,8 @@ def prepare_sampled_cohort(spark: SparkSession, folder: str) -> DataFrame:
     s = _run_settings()
     latest = cut_lineage(prepare.latest_respondents(t.respondents))
     sampled, audit = pipeline.prepare_sampled(latest, s)
-    write_dated_csv(audit, output_dir(spark), pipeline.AUDIT_STEM, s.run_date)
-    write_dated_csv(sampled, output_dir(spark), pipeline.SAMPLED_STEM, s.run_date)
+    write_dated_csv(audit, _run_output(spark, folder), pipeline.AUDIT_STEM, s.run_date)
+    write_dated_csv(sampled, _run_output(spark, folder), pipeline.SAMPLED_STEM, s.run_date)
     return sampled
 
 
@@ -650,13 +658,13 @@ def prepare_self_selected_cohort(spark: SparkSession, folder: str) -> DataFrame:
     s = _run_settings()
     latest = prepare.latest_respondents(t.respondents)
     cohort = pipeline.prepare_self_selected(latest, s)
-    write_dated_csv(cohort, output_dir(spark), pipeline.SELF_SELECTED_STEM, s.run_date)
+    write_dated_csv(cohort, _run_output(spark, folder), pipeline.SELF_SELECTED_STEM, s.run_date)
     return cohort
 
 
 def survey_weighting_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole run: the delivered 31-column weighted table, with all dated outputs written."""
-    return pipeline.run(spark, _tables(spark, folder), output_dir(spark), _run_settings())
+    return pipeline.run(spark, _tables(spark, folder), _run_output(spark, folder), _run_settings())
 
 
 def resume_weighting_from_saved_cohorts(spark: SparkSession, folder: str) -> DataFrame:
@@ -666,7 +674,7 @@ def resume_weighting_from_saved_cohorts(spark: SparkSession, folder: str) -> Dat
     """
     t = _tables(spark, folder)
     s = _run_settings()
-    out = output_dir(spark)
+    out = _run_output(spark, folder)
     if not pipeline.saved_cohorts_exist(spark, out, s.run_date):
         latest = cut_lineage(prepare.latest_respondents(t.respondents))
         sampled, audit = pipeline.prepare_sampled(latest, s)

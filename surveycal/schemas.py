@@ -61,20 +61,6 @@ class SchemaError(ValueError):
     """An input table lacks a required column or holds it with another type."""
 
 
-# Widening casts that lose nothing: accepted in place of the declared type.
-_SAFE_WIDENING = {
-    (T.IntegerType, T.LongType),
-    (T.ShortType, T.IntegerType),
-    (T.ShortType, T.LongType),
-    (T.ByteType, T.IntegerType),
-    (T.ByteType, T.LongType),
-    (T.IntegerType, T.DoubleType),
-    (T.LongType, T.DoubleType),
-    (T.FloatType, T.DoubleType),
-    (T.TimestampNTZType, T.TimestampType),
-}
-
-
 def lower_case_columns(df: DataFrame, table: str) -> DataFrame:
     lowered = [c.lower() for c in df.columns]
     seen: dict[str, str] = {}
@@ -91,7 +77,7 @@ def conform(
     fields: list[tuple[str, T.DataType]],
     required: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Check names and types, casting only lossless widenings to the declared type.
+    """Check names and types.
 
     Raises :class:`SchemaError` naming every missing or mistyped required column.
     Optional declared columns that are absent are added as typed nulls.
@@ -112,8 +98,6 @@ def conform(
             continue
         if actual == dtype:
             exprs.append(F.col(name))
-        elif (type(actual), type(dtype)) in _SAFE_WIDENING:
-            exprs.append(F.col(name).cast(dtype).alias(name))
         else:
             problems.append(
                 f"column {name!r} has type {actual.simpleString()}, expected {dtype.simpleString()}"

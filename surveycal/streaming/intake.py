@@ -21,7 +21,6 @@ each id's row from its highest epoch, where copies are equal.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from surveycal.schemas import RESPONDENT_FIELDS, conform, lower_case_columns, struct_of
-from surveycal.session import checkpoint_dir, join_path, output_dir, path_exists
+from surveycal.session import checkpoint_dir, join_path, output_dir, path_exists, path_is_folder
 
 PAYLOAD = [name for name, _ in RESPONDENT_FIELDS if name not in ("id", "submitted_at")]
 
@@ -95,7 +94,7 @@ def start_intake(
     source_dir: str,
     table_dir: str,
     checkpoint_location: str,
-    file_glob: str = "respondents*.parquet",
+    file_glob: str = "*.parquet",
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -122,7 +121,7 @@ def run_intake(
     source_dir: str,
     table_dir: str | None = None,
     checkpoint_location: str | None = None,
-    file_glob: str = "respondents*.parquet",
+    file_glob: str = "*.parquet",
 ) -> DataFrame:
     """Process every upload file now and return the current table with ``studyid``."""
     run = uuid.uuid4().hex[:12]
@@ -134,8 +133,9 @@ def run_intake(
     return current.select(F.col("id").cast("string").alias("studyid"), *current.columns)
 
 
-def source_folder(path: str) -> tuple[str, str]:
-    """Split a table path into (folder, file glob) for the stream source."""
-    folder, name = os.path.split(path.rstrip("/"))
-    stem = name.split(".")[0]
-    return folder, f"{stem}*.parquet"
+def table_source(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder and the file pattern that make up a Parquet table, stored as one file or as a folder of files."""
+    if path_is_folder(spark, path):
+        return path, "*.parquet"
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return folder or ".", name

@@ -73,3 +73,21 @@ def test_dated_outputs_are_versioned_not_overwritten(spark, tmp_path):
     schema = spark.createDataFrame([(0,)], "a int").schema
     assert [r["a"] for r in read_weighting_csv(spark, first, schema).collect()] == [1]
     assert [r["a"] for r in read_weighting_csv(spark, second, schema).collect()] == [2]
+
+
+def test_unfinished_outputs_do_not_count_as_saved(spark, tmp_path):
+    from surveycal.sources.dated_csv import saved_dated_csv_path
+
+    day = dt.date(2024, 1, 2)
+    rows = spark.createDataFrame([(1,)], "a int")
+    first = write_dated_csv(rows, str(tmp_path), "weights", day)
+    os.makedirs(dated_csv_path(str(tmp_path), "weights", day, 2))  # a write that was stopped
+    assert saved_dated_csv_path(spark, str(tmp_path), "weights", day) == first
+
+
+def test_a_column_of_another_type_is_refused(spark):
+    from surveycal.schemas import SAMPLING_FRAME_FIELDS, SAMPLING_FRAME_REQUIRED, SchemaError, conform
+
+    frame = spark.createDataFrame([(1, 2, 3)], "chsa_number int, census_households_2021 int, sampled_households bigint")
+    with pytest.raises(SchemaError, match="census_households_2021"):
+        conform(frame, "sampling_frame", SAMPLING_FRAME_FIELDS, SAMPLING_FRAME_REQUIRED)

@@ -68,3 +68,13 @@ def test_replayed_batch_changes_nothing(spark, odd_dir):
     assert len(rows) == len({r["id"] for r in rows})
     got = {r["id"]: (r["submitted_at"], r["hh_id"], r["gen"], r["versions"]) for r in rows}
     assert got == _expected(spark, src)
+
+
+def test_a_table_of_many_files_is_read_whole(spark, odd_dir, tmp_path):
+    from surveycal.plans.queries import stream_respondent_intake
+
+    spark.read.parquet(os.path.join(odd_dir, "respondents.parquet")).repartition(3).write.parquet(str(tmp_path / "respondents.parquet"))
+    of_files = stream_respondent_intake(spark, str(tmp_path))
+    of_one = stream_respondent_intake(spark, odd_dir)
+    assert of_files.count() == of_one.count() > 0
+    assert not of_files.exceptAll(of_one).head(1)

@@ -34,3 +34,19 @@ def components(links: DataFrame) -> DataFrame:
 def _downward(edges: DataFrame) -> DataFrame:
     """Each link once, from its larger node ``a`` to its smaller node ``b``."""
     return edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def in_blocks(groups: DataFrame, group: str, node: str, size: int) -> DataFrame:
+    """Place the members of groups so that all pairs in a group can be compared in tasks of bounded size.
+
+    Adds ``pack``, the task, and for groups of more than ``size`` members also
+    ``own``, the member's block, and ``pair``, the two blocks that the task compares.
+    Small groups share tasks; members of large groups are repeated once a block.
+    """
+    packs = max(1, groups.count() // size)
+    sizes = groups.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    placed = groups.join(sizes, group).withColumn("own", F.pmod(F.xxhash64(node), F.col("blocks")).cast("int"))
+    pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "own").alias("i"), F.greatest(i, "own").alias("j")))
+    placed = placed.withColumn("pair", F.explode(pair))
+    pack = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(group), F.lit(packs))).otherwise(F.xxhash64(group, "pair"))
+    return placed.withColumn("pack", pack).drop("blocks")

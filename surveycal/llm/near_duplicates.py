@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveycal.llm.graph import components
+from surveycal.llm.graph import components, in_blocks
 from surveycal.llm.words import hashed_texts, mix, run_hashes
 from surveycal.session import cut_lineage
 
@@ -151,16 +151,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
 def _confirmed(rows: DataFrame, distinct: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Links between the distinct sets of each candidate group."""
     groups = cut_lineage(candidates.join(distinct.withColumnRenamed("key", "node"), "node"), "candidates")
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-    packs = max(1, groups.count() // BLOCK)
-    # Small groups are packed together. Large ones are cut into blocks, and each pair of blocks is one task.
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "own").alias("i"), F.greatest(i, "own").alias("j")))
-    placed = groups.join(sizes, "component").withColumn("blocks", blocks).withColumn("own", own)
-    placed = placed.select("node", "component", "row_key", "blocks", F.explode(pair).alias("pair"))
-    pack = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.xxhash64("component", "pair"))
-    placed = placed.withColumn("pack", pack)
+    placed = in_blocks(groups, "component", "node", BLOCK)
     wanted = placed.groupBy("row_key", "node", "component").agg(F.collect_list("pack").alias("packs"))
 
     @F.pandas_udf("key long, sketch binary, shingles binary")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveycal.llm import bpe, decontamination, language, near_duplicates, personal_data, quality, repeated_runs, toxicity
+from surveycal.llm import bpe, decontamination, embeddings, language, near_duplicates, personal_data, quality, repeated_runs, toxicity
 from surveycal.llm.training import held_out
 from surveycal.session import join_path
 
@@ -112,3 +112,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the strings of 400 bytes that also stand elsewhere."""
     cut = repeated_runs.remove_repeats(read_table(spark, folder, "documents"), "bytes", 400)
     return cut.select("doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate class of each embedding, among those with its label."""
+    return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))

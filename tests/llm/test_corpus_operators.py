@@ -90,7 +90,7 @@ def test_contamination(spark, docs, no_docs):
 
 def test_pattern_matches_of_personal_data():
     # Invented addresses and numbers.
-    text = "a.b@mail.example.com, 10.0.0.256 10.0.0.1 4111 1111 1111 1111 +1 (555) 010-9999 x@y"
+    text = "a.b@mail.example.com, 10.0.0.256 10.0.0.1 card 4111 1111 1111 1111 +1 (555) 010-9999 x@y"
     found = [(personal_data.KINDS[k], text[s:e]) for k, s, e in personal_data.pattern_spans(text)]
     assert found == [
         ("email", "a.b@mail.example.com"),

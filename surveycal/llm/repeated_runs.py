@@ -5,7 +5,7 @@ those of two shorter runs, one at its start and one at a later offset, and the
 shorter ones come about in the same way, down to single elements.  Equal runs
 have equal identifiers, so repeats are found by counting them.
 
-Not every window is counted.  Of the half-length runs in each window the one with
+Not every window is counted.  Of the quarter-length runs in each window the one with
 the smallest identifier is its anchor, so equal windows have equal anchors.
 Neighbouring windows with the same anchor form a chunk.  A chunk that stands in
 two places is repeated as a whole.  Only where an anchor has several different
@@ -53,9 +53,11 @@ class Chunks:
         self.first = self.last = np.empty(0, dtype=np.int64)
         if len(elements) < length:
             return
-        part = (length + 1) // 2
+        half = (length + 1) // 2
+        part = (half + 1) // 2
         runs = refine(elements, part)
-        self.windows = combine(runs[: len(elements) - length + 1], runs[length - part :])
+        halves = combine(runs[: len(elements) - half + 1], runs[half - part :])
+        self.windows = combine(halves[: len(elements) - length + 1], halves[length - half :])
         least = (runs & ~PLACE) | np.arange(len(runs), dtype=np.uint64)
         span, width = 1, length - part + 1
         while 2 * span <= width:

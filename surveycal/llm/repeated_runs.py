@@ -8,8 +8,10 @@ have equal identifiers, so repeats are found by counting them.
 Not every window is counted.  Of the quarter-length runs in each window the one with
 the smallest identifier is its anchor, so equal windows have equal anchors.
 Neighbouring windows with the same anchor form a chunk.  A chunk that stands in
-two places is repeated as a whole.  Only where an anchor has several different
-chunks are single windows compared.  Equal texts are treated once.
+two places is repeated as a whole.  Where an anchor has several different chunks,
+their windows are refined in blocks of neighbours: all windows of a block share a
+long core, and only blocks whose core also stands elsewhere have their single
+windows compared.  Equal texts are treated once.
 
 Null texts have no elements.
 """
@@ -49,14 +51,14 @@ class Chunks:
 
     def __init__(self, elements: np.ndarray, length: int):
         self.length, self.size = length, len(elements)
-        self.windows = self.anchors = self.ids = np.empty(0, dtype=np.uint64)
-        self.first = self.last = np.empty(0, dtype=np.int64)
+        self.windows = self.anchors = self.ids = self.halves = np.empty(0, dtype=np.uint64)
+        self.first = self.last = self.at = np.empty(0, dtype=np.int64)
         if len(elements) < length:
             return
         half = (length + 1) // 2
         part = (half + 1) // 2
         runs = refine(elements, part)
-        halves = combine(runs[: len(elements) - half + 1], runs[half - part :])
+        self.halves = halves = combine(runs[: len(elements) - half + 1], runs[half - part :])
         self.windows = combine(halves[: len(elements) - length + 1], halves[length - half :])
         least = (runs & ~PLACE) | np.arange(len(runs), dtype=np.uint64)
         span, width = 1, length - part + 1
@@ -66,13 +68,25 @@ class Chunks:
         anchor = (least & PLACE).astype(np.int64)
         self.first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         self.last = np.append(self.first[1:], len(anchor)) - 1
-        self.anchors = runs[anchor[self.first]]
+        self.at = anchor[self.first]
+        self.anchors = runs[self.at]
         self.ids = combine(self.windows[self.first], self.windows[self.last]) + (self.last - self.first).astype(np.uint64)
 
     def places(self, chunks: np.ndarray) -> np.ndarray:
         """Starts of the windows in the given chunks."""
         return np.concatenate([np.arange(self.first[c], self.last[c] + 1) for c in chunks] or [np.empty(0, dtype=np.int64)])
 
+    def cores(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start of the core of each window in the given chunks, and the core's identifier.
+
+        Blocks are counted from the anchor, so equal windows have equal cores.
+        """
+        block, half = max(1, self.length // 10), (self.length + 1) // 2
+        places, chunks = self.places(chunks), np.asarray(chunks, dtype=np.int64)
+        anchor = np.repeat(self.at[chunks], self.last[chunks] - self.first[chunks] + 1)
+        starts = anchor + ((places - anchor) // block + 1) * block - 1
+        return starts, combine(self.halves[starts], self.halves[starts + self.length - block + 1 - half])
+
 
 def byte_elements(texts: pd.Series) -> Iterator[np.ndarray]:
     for text in texts:
@@ -115,9 +129,21 @@ def remove_repeats(docs: DataFrame, unit: str, length: int, doc_id: str = "doc_i
             yield pd.DataFrame(rows, columns=["n", "all_sha256", "anchors", "ids"])
 
     @F.pandas_udf("array<long>")
-    def windows_of(texts: pd.Series, chosen: pd.Series) -> pd.Series:
-        found = (Chunks(e, length) for e in elements(texts))
-        return pd.Series([c.windows[c.places(np.sort(i))].astype(np.int64) for c, i in zip(found, chosen)], dtype=object)
+    def cores_of(texts: pd.Series, chosen: pd.Series) -> pd.Series:
+        rows = []
+        for found, places in zip(elements(texts), chosen):
+            starts, cores = Chunks(found, length).cores(np.sort(places))
+            rows.append(cores[np.unique(starts, return_index=True)[1]].astype(np.int64))
+        return pd.Series(rows, dtype=object)
+
+    @F.pandas_udf("array<long>")
+    def windows_of(texts: pd.Series, chosen: pd.Series, likely: pd.Series) -> pd.Series:
+        rows = []
+        for found, places, cores in zip(elements(texts), chosen, likely):
+            chunks, places = Chunks(found, length), np.sort(places)
+            close = np.isin(chunks.cores(places)[1].astype(np.int64), cores)
+            rows.append(chunks.windows[chunks.places(places)[close]].astype(np.int64))
+        return pd.Series(rows, dtype=object)
 
     @F.pandas_udf("n_removed long, n_spans long, kept_sha256 string")
     def cut(texts: pd.Series, whole: pd.Series, chosen: pd.Series, repeated: pd.Series) -> pd.DataFrame:
@@ -137,25 +163,28 @@ def remove_repeats(docs: DataFrame, unit: str, length: int, doc_id: str = "doc_i
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     scanned = cut_lineage(rows.select("doc_id", "text_key", scan("text").alias("s")).select("doc_id", "text_key", "s.*"), "runs")
-    texts = scanned.groupBy("text_key").agg(F.count("*").alias("copies"), F.first(F.struct("anchors", "ids")).alias("s"))
-    pairs = texts.select("text_key", F.posexplode(F.arrays_zip("s.anchors", "s.ids")).alias("place", "c")).select("text_key", "place", "c.*")
-    chunks = pairs.groupBy("ids").agg(F.count("*").alias("times"), F.min(F.struct("text_key", "place")).alias("at"), F.first("anchors").alias("anchor"))
+    pairs = scanned.select("text_key", F.posexplode(F.arrays_zip("anchors", "ids")).alias("place", "c")).select("text_key", "place", "c.*")
+    # Copies of a text have the same places, so a chunk with two places stands in different texts or twice in one.
+    place = F.struct("text_key", "place")
+    chunks = pairs.groupBy("ids").agg(F.min(place).alias("at"), (F.min(place) != F.max(place)).alias("again"), F.first("anchors").alias("anchor"))
     chunks = cut_lineage(chunks, "chunks")
     several = chunks.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     compared = chunks.join(several, "anchor", "left_semi").select("at.*", F.lit(False).alias("whole"))
-    repeated = pairs.join(chunks.where("times > 1").select("ids"), "ids", "left_semi").select("text_key", "place", F.lit(True).alias("whole"))
+    repeated = pairs.join(chunks.where("again").select("ids"), "ids", "left_semi").select("text_key", "place", F.lit(True).alias("whole"))
     wanted = compared.union(repeated).groupBy("text_key").agg(
-        F.collect_list(F.when(F.col("whole"), F.col("place"))).alias("whole"), F.collect_list(F.when(~F.col("whole"), F.col("place"))).alias("chosen")
+        F.collect_set(F.when(F.col("whole"), F.col("place"))).alias("whole"), F.collect_set(F.when(~F.col("whole"), F.col("place"))).alias("chosen")
     )
     touched = rows.select("text_key", "text").join(wanted.hint("merge"), "text_key").dropDuplicates(["text_key"])
-    touched = cut_lineage(touched.withColumn("windows", windows_of("text", "chosen")), "touched-texts")
-    single = touched.select("text_key", F.explode("windows").alias("window"))
-    often = single.groupBy("window").agg(F.count("*").alias("times")).where("times > 1").select("window")
-    hits = single.join(often, "window").groupBy("text_key").agg(F.collect_set("window").alias("repeated"))
+    touched = cut_lineage(touched.withColumn("cores", cores_of("text", "chosen")), "touched-texts")
+    likely = _found_again(touched.select("text_key", F.explode("cores").alias("id")))
+    close = touched.select("text_key", "text", "chosen").join(likely, "text_key")
+    close = cut_lineage(close.select("text_key", windows_of("text", "chosen", "again").alias("windows")), "windows")
+    hits = _found_again(close.select("text_key", F.explode("windows").alias("id"))).withColumnRenamed("again", "repeated")
     empty = F.array().cast("array<long>")
-    results = touched.drop("windows").join(hits, "text_key", "left").withColumn("repeated", F.coalesce("repeated", empty))
+    results = touched.drop("cores").join(hits, "text_key", "left").withColumn("repeated", F.coalesce("repeated", empty))
     results = results.select("text_key", cut("text", "whole", "chosen", "repeated").alias("r")).select("text_key", "r.*")
-    results = cut_lineage(texts.select("text_key", "copies").join(results, "text_key", "left"), "kept-parts")
+    texts = scanned.groupBy("text_key").agg(F.count("*").alias("copies"))
+    results = cut_lineage(texts.join(results, "text_key", "left"), "kept-parts")
     # A text that stands there twice is repeated from end to end if it holds a window at all.
     gone = (F.col("copies") > 1) & (F.col("n") >= length)
     return scanned.select("doc_id", "text_key", "n", "all_sha256").join(results, "text_key").select(
@@ -165,3 +194,9 @@ def remove_repeats(docs: DataFrame, unit: str, length: int, doc_id: str = "doc_i
         F.when(gone, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
         F.when(gone, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "all_sha256")).alias("kept_sha256"),
     )
+
+
+def _found_again(ids: DataFrame) -> DataFrame:
+    """For each text, those of its identifiers that stand in more than one row."""
+    often = ids.groupBy("id").agg(F.count("*").alias("times")).where("times > 1").select("id")
+    return ids.join(often, "id", "left_semi").groupBy("text_key").agg(F.collect_set("id").alias("again"))

@@ -677,8 +677,5 @@ def resume_weighting_from_saved_cohorts(spark: SparkSession, folder: str) -> Dat
     out = _run_output(spark, folder)
     if not pipeline.saved_cohorts_exist(spark, out, s.run_date):
         latest = cut_lineage(prepare.latest_respondents(t.respondents))
-        sampled, audit = pipeline.prepare_sampled(latest, s)
-        write_dated_csv(audit, out, pipeline.AUDIT_STEM, s.run_date)
-        write_dated_csv(sampled, out, pipeline.SAMPLED_STEM, s.run_date)
-        write_dated_csv(pipeline.prepare_self_selected(latest, s), out, pipeline.SELF_SELECTED_STEM, s.run_date)
+        pipeline.prepare_and_save_cohorts(latest, out, s)
     return pipeline.resume_from_saved_cohorts(spark, t, out, s)

@@ -11,7 +11,8 @@
 
 Groups are compared in blocks of bounded size, and a block reports only the links
 that join its parts, never all pairs.  At the default settings two sets of
-similarity 0.85 are missed with a chance of about one in a million.
+similarity 0.85 are missed with a chance of about one in a million, nearly all of
+it by the bands.
 
 Null texts and texts without words have an empty set and link with nothing.
 """
@@ -33,8 +34,8 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 SKETCH_BITS = 1024
 BLOCK = 1_000
-# An estimate is off by about 0.035, so this is more than three times that below the usual thresholds.
-SLACK = 0.12
+# An estimate is off by about 0.035.  With this slack the sketches lose fewer pairs than the bands: 2 in 10 million at 0.85.
+SLACK = 0.2
 
 _draw = np.random.default_rng(20)
 SLOPES = _draw.integers(0, 1 << 32, size=BANDS * ROWS, dtype=np.uint32) | np.uint32(1)

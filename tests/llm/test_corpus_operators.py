@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -80,6 +81,17 @@ def test_near_duplicates(docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_sketches_keep_pairs_at_the_threshold():
+    rng = np.random.default_rng(1)
+    lost = 0
+    for _ in range(10_000):
+        drawn = rng.integers(0, 1 << 64, 100, dtype=np.uint64)
+        sets = [np.sort(drawn[:92]), np.sort(drawn[7:])]  # 85 of 100 are shared
+        sketches = np.frombuffer(b"".join(near_duplicates.odd_sketch(near_duplicates.samples(s)) for s in sets), dtype=np.uint64)
+        lost += not near_duplicates.links_within(np.arange(2), sets, sketches.reshape(2, -1), 85)
+    assert lost == 0
+
+
 def test_contamination(spark, docs, no_docs):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "Short, ONE!"), (3, None), (None, "")], "item_id long, text string")
     found = {r.doc_id: (r.n_hit, r["items"], r.contaminated) for r in decontamination.decontaminate(docs, items).collect()}

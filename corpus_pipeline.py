@@ -28,8 +28,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each class. Rows that repeat both id and text count as one document."""
-    classes = near_duplicates.near_duplicates(docs)
+    """Keep one document of each class, which links all texts of similarity 0.8 or more.
+
+    Rows that repeat both id and text count as one document.
+    """
+    classes = near_duplicates.near_duplicates(docs, percent=80)
     chosen = classes.where("chosen").select(F.col("row_key").alias("_row_key"))
     keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
     return keyed.join(chosen, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")

@@ -10,9 +10,9 @@
 4. The other pairs are compared on their full sets.
 
 Groups are compared in blocks of bounded size, and a block reports only the links
-that join its parts, never all pairs.  At the default settings two sets of
-similarity 0.85 are missed with a chance of about one in a million, nearly all of
-it by the bands.
+that join its parts, never all pairs.  Two sets whose similarity is just at the
+threshold are missed with a chance of about one in a million, nearly all of it by
+the bands.  That holds for thresholds of 80 % and more; lower ones miss more.
 
 Null texts and texts without words have an empty set and link with nothing.
 """
@@ -31,15 +31,17 @@ from surveycal.llm.words import hashed_texts, mix, run_hashes
 from surveycal.session import cut_lineage
 
 SHINGLE = 5
-BANDS, ROWS = 24, 5
+ROWS = 5
+BANDS, MORE_BANDS = 24, 35  # for thresholds of 85 % and more, and for lower ones
+SKETCHED = 120
 SKETCH_BITS = 1024
 BLOCK = 1_000
-# An estimate is off by about 0.035.  With this slack the sketches lose fewer pairs than the bands: 2 in 10 million at 0.85.
+# An estimate is off by about 0.035.  With this slack the sketches lose fewer pairs than the bands at 0.85 (2 in 10 million), and about as few at 0.80.
 SLACK = 0.2
 
 _draw = np.random.default_rng(20)
-SLOPES = _draw.integers(0, 1 << 32, size=BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-SHIFTS = _draw.integers(0, 1 << 32, size=BANDS * ROWS, dtype=np.uint32)
+SLOPES = _draw.integers(0, 1 << 32, size=MORE_BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
+SHIFTS = _draw.integers(0, 1 << 32, size=MORE_BANDS * ROWS, dtype=np.uint32)
 
 
 def shingle_sets(texts: pd.Series) -> Iterator[np.ndarray]:
@@ -53,18 +55,18 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].astype(np.int64))
 
 
-def samples(shingles: np.ndarray) -> np.ndarray:
-    """The MinHash samples of a set that is not empty."""
+def samples(shingles: np.ndarray, count: int = SKETCHED) -> np.ndarray:
+    """The first MinHash samples of a set that is not empty."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(SLOPES), 0xFFFFFFFF, dtype=np.uint32)
+    least = np.full(count, 0xFFFFFFFF, dtype=np.uint32)
     for start in range(0, len(short), 1000):
-        np.minimum(least, (short[start : start + 1000, None] * SLOPES + SHIFTS).min(axis=0), out=least)
+        np.minimum(least, (short[start : start + 1000, None] * SLOPES[:count] + SHIFTS[:count]).min(axis=0), out=least)
     return least
 
 
 def band_keys(least: np.ndarray) -> np.ndarray:
-    bands = least.reshape(BANDS, ROWS).astype(np.uint64)
-    total = np.arange(BANDS, dtype=np.uint64)
+    bands = least.reshape(-1, ROWS).astype(np.uint64)
+    total = np.arange(len(bands), dtype=np.uint64)
     for column in bands.T:
         total = mix(total + column)
     return total.astype(np.int64)
@@ -80,7 +82,7 @@ def estimated_similarity(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Similarity of the sets behind sketches, given as rows of 64-bit words."""
     differing = np.bitwise_count(sketch ^ others).sum(axis=-1)
     left = np.maximum(1 - 2 * differing / SKETCH_BITS, 1e-9)
-    return 1 + SKETCH_BITS * np.log(left) / (4 * len(SLOPES))
+    return 1 + SKETCH_BITS * np.log(left) / (4 * SKETCHED)
 
 
 def links_within(keys: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -117,13 +119,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     also where ids repeat or are null.
     """
 
+    n_samples = ROWS * (BANDS if percent >= 85 else MORE_BANDS)
+
     @F.pandas_udf("n long, key long, bands array<long>, sketch binary")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for shingles in shingle_sets(texts):
-                least = samples(shingles)
-                rows.append((len(shingles), set_key(shingles), band_keys(least), odd_sketch(least)) if len(shingles) else (0, 0, [], b""))
+                least = samples(shingles, n_samples)
+                rows.append((len(shingles), set_key(shingles), band_keys(least), odd_sketch(least[:SKETCHED])) if len(shingles) else (0, 0, [], b""))
             yield pd.DataFrame(rows, columns=["n", "key", "bands", "sketch"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

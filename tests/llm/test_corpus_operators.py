@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from surveycal.llm import bpe, decontamination, embeddings, language, near_duplicates, personal_data, quality, repeated_runs, toxicity
 from surveycal.llm.reports import tokenizer_path
 
@@ -92,6 +93,15 @@ def test_sketches_keep_pairs_at_the_threshold():
     assert lost == 0
 
 
+def test_the_pipeline_drops_copies_of_similarity_0_8(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 90 of 110 shingles are shared with the second text, 88 of 112 with the third.
+    texts = [words, words[:94] + [f"x{i}" for i in range(10)], words[:92] + [f"y{i}" for i in range(12)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} in ({0, 2}, {1, 2})
+    assert near_duplicates.near_duplicates(docs).where("kept").count() == 3
+
+
 def test_contamination(spark, docs, no_docs):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "Short, ONE!"), (3, None), (None, "")], "item_id long, text string")
     found = {r.doc_id: (r.n_hit, r["items"], r.contaminated) for r in decontamination.decontaminate(docs, items).collect()}

@@ -1,14 +1,17 @@
 """Near-duplicate embeddings by NN-descent.
 
 Every vector keeps a list of its nearest neighbours with the same label.  The
-lists start from random-projection buckets.  Each round then compares the
-neighbours of every vector with each other, as neighbours of neighbours are often
-neighbours too.  After the rounds, a sample of vectors is compared with all others;
-if links are missing, the lists are made longer and further rounds follow.
+lists start from random-projection buckets.  Each round then
+compares the neighbours of every vector with each other, as neighbours of neighbours
+are often neighbours too, until few vectors find new close ones.
 
-A list may be full of links, in a large group of near copies.  So vectors that hang
-together through close neighbours are finally compared in blocks, which gives every
-link in the group.  Equal vectors are treated once.
+A list may be full of closer neighbours, in a large group of near copies.  So every
+comparison also notes which of the compared vectors links hold together, whatever
+the lists have room for.  All that hangs together is finally compared in blocks,
+which gives every link in the group.  Equal vectors are treated once.
+
+At the end, sampled vectors are compared with all others.  If links are missing, the
+search goes on from new buckets with longer lists.
 
 Vectors that are null or zero, hold null or non-finite components, or have no label
 link with nothing.
@@ -16,7 +19,7 @@ link with nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,9 +32,10 @@ from surveycal.session import cut_lineage
 NEIGHBOURS = 10
 GROUP = 256
 TABLES, SIGNS = 6, 8
-ROUNDS = 2
+FEW = 0.01  # share of vectors with new close neighbours that ends the rounds
 AUDITED = 200
 LEAST_RECALL = 0.99
+ROUNDING = 1e-9
 MARGIN = 0.02  # groups hang together through neighbours that are closer than the threshold less this
 
 
@@ -39,33 +43,77 @@ def stack(vectors: pd.Series) -> np.ndarray:
     return np.array(vectors.tolist(), dtype=float)
 
 
-def nearest_within(groups: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest others of each member of the groups: ``u``, ``v`` and ``near``."""
-    # Groups of more than GROUP members are dealt out at random; the rounds make up for split neighbours.
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    dealt = groups.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("key", "group"), F.col("parts")))
+def smallest_linked(linked: np.ndarray) -> np.ndarray:
+    """The smallest place that links lead to from each place."""
+    left = np.arange(len(linked))
+    while (lower := np.minimum(left, np.where(linked, left, len(left)).min(axis=1))).tolist() != left.tolist():
+        left = lower
+    return left
+
+
+def start_buckets(nodes: DataFrame, seed: int) -> DataFrame:
+    """The buckets of each vector: ``key`` and ``group``."""
+
+    @F.pandas_udf("array<long>")
+    def buckets(vectors: pd.Series, sizes: pd.Series) -> pd.Series:
+        planes: dict[tuple[int, int], np.ndarray] = {}
+        out = []
+        for v, size in zip(vectors, sizes, strict=True):
+            if (len(v), size) not in planes:
+                planes[len(v), size] = np.random.default_rng([seed, len(v)]).standard_normal((TABLES, SIGNS, len(v)))
+            signs = planes[len(v), size] @ v > 0
+            out.append(signs @ (1 << np.arange(signs.shape[1])))
+        return pd.Series(out)
+
+    kinds = nodes.select("key", "v", "label", F.size("v").alias("length"))
+    sizes = kinds.groupBy("label", "length").agg(F.count("*").alias("size"))
+    placed = kinds.join(sizes, ["label", "length"]).select("key", "label", "length", F.posexplode(buckets("v", "size")).alias("table", "bucket"))
+    return cut_lineage(placed.select("key", F.xxhash64("label", "length", "table", "bucket").alias("group")), "buckets")
+
+
+def neighbourhoods(near: DataFrame) -> DataFrame:
+    """Each vector with its neighbours and those that it is a neighbour of: ``key`` and ``group``."""
+    near = near.where("near is not null")
+    around = near.select(F.col("u").alias("group"), F.col("v").alias("key")).union(near.select("v", "u")).union(near.select("u", "u")).distinct()
+    # Those of more than GROUP members are dealt out at random; other rounds make up for split neighbours.
+    around = cut_lineage(around, "neighbourhoods")
+    sizes = around.groupBy("group").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+    part = F.pmod(F.xxhash64("key", "group"), F.col("parts"))
+    return around.join(sizes, "group").select("key", F.xxhash64("group", part).alias("group"))
+
+
+def nearest_within(groups: DataFrame, nodes: DataFrame, count: int, threshold: float) -> DataFrame:
+    """The ``count`` nearest others of each member of the groups: ``u``, ``v`` and ``near``.
+
+    Rows without ``near`` join members that links hold together.
+    """
 
     def compare(pack: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, part in pack.groupby(["group", "part"], sort=False):
-            if len(part) > 1:
-                keys, x = part["key"].to_numpy(), stack(part["v"])
-                near = x @ x.T
-                np.fill_diagonal(near, -2)
-                best = np.argsort(-near, axis=1)[:, : min(count, len(part) - 1)]
-                found.append(pd.DataFrame({"u": np.repeat(keys, best.shape[1]), "v": keys[best].ravel(), "near": np.take_along_axis(near, best, 1).ravel()}))
-        return pd.concat(found) if found else pd.DataFrame({"u": [], "v": [], "near": []})
-
-    packs = max(1, groups.count() // 5_000)
-    packed = dealt.withColumn("pack", F.pmod(F.xxhash64("group", "part"), F.lit(packs)))
+        found = [pd.DataFrame({"u": [], "v": [], "near": []})]
+        for _, part in pack.sort_values("key").groupby("group", sort=False):
+            keys, x, own = part["key"].to_numpy(), stack(part["v"]), part["own"].to_numpy()
+            near = np.round(x @ x.T, 9)  # the same for a pair in every group
+            np.fill_diagonal(near, -2)
+            if part["pair"].iloc[0]["i"] != part["pair"].iloc[0]["j"]:  # each block is compared within itself elsewhere
+                near[own[:, None] == own] = -2
+            best = np.argsort(-near, axis=1)[:, :count]
+            lists = pd.DataFrame({"u": np.repeat(keys, best.shape[1]), "v": keys[best].ravel(), "near": np.take_along_axis(near, best, 1).ravel()})
+            left = smallest_linked(near >= threshold - ROUNDING)
+            joined = left != np.arange(len(keys))
+            found += [lists[lists["near"] > -2], pd.DataFrame({"u": keys[joined], "v": keys[left[joined]], "near": np.nan})]
+        return pd.concat([f for f in found if len(f)] or found)
+
+    packed = in_blocks(groups, "group", "key", 1_000)
     return packed.join(nodes.select("key", "v"), "key").groupBy("pack").applyInPandas(compare, "u long, v long, near double")
 
 
 def best_lists(found: DataFrame, count: int) -> DataFrame:
-    """Keep the ``count`` nearest neighbours of each vector."""
-    ranked = F.sort_array(F.collect_set(F.struct("near", "v")), asc=False)
-    lists = found.groupBy("u").agg(F.slice(ranked, 1, count).alias("list"))
-    return cut_lineage(lists.select("u", F.inline("list")), "neighbours")
+    """Keep the ``count`` nearest neighbours of each vector, and all rows without ``near``."""
+    known = F.col("near").isNotNull()
+    ranked = F.sort_array(F.collect_set(F.when(known, F.struct("near", "v"))), asc=False)
+    joined = F.collect_set(F.when(~known, F.struct("near", "v")))
+    lists = found.groupBy("u").agg(F.concat(F.slice(ranked, 1, count), joined).alias("list"))
+    return cut_lineage(lists.select("u", F.inline("list")).select("u", "v", "near"), "neighbours")
 
 
 def near_duplicate_vectors(df: DataFrame, threshold: float = 0.98, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -88,31 +136,22 @@ def near_duplicate_vectors(df: DataFrame, threshold: float = 0.98, vec_id: str =
     known = rows.where("key is not null")
     nodes = cut_lineage(known.groupBy("key").agg(F.count("*").alias("copies"), F.first("label").alias("label"), F.first("v").alias("v")), "distinct-vectors")
 
-    @F.pandas_udf("array<int>")
-    def buckets(vectors: pd.Series) -> pd.Series:
-        planes: dict[int, np.ndarray] = {}
-        out = []
-        for v in vectors:
-            if len(v) not in planes:
-                planes[len(v)] = np.random.default_rng(len(v)).standard_normal((TABLES * SIGNS, len(v)))
-            signs = (planes[len(v)] @ v > 0).reshape(TABLES, SIGNS)
-            out.append(signs @ (1 << np.arange(SIGNS)) + (np.arange(TABLES) << SIGNS))
-        return pd.Series(out)
-
-    size = F.size("v")
-    start = nodes.select("key", F.explode(buckets("v")).alias("bucket"), "label", size.alias("size"))
-    count = NEIGHBOURS
-    near = best_lists(nearest_within(start.select("key", F.xxhash64("label", "size", "bucket").alias("group")), nodes, count), count)
-    sample = nodes.orderBy(F.xxhash64("key")).limit(AUDITED).select("key", "label", "v").toPandas()
+    count, seed, near = NEIGHBOURS, 0, None
+    sample = sampled_links(nodes, threshold)
     while True:
-        for _ in range(ROUNDS):
-            around = near.select(F.col("u").alias("group"), F.col("v").alias("key")).union(near.select("v", "u")).union(near.select("u", "u")).distinct()
-            near = best_lists(near.select("u", "v", "near").union(nearest_within(around, nodes, count)), count)
-        close = near.where(F.col("near") >= threshold - MARGIN)
-        groups = components(close.select(F.col("u").alias("a"), F.col("v").alias("b")))
-        if recall(nodes, sample, groups, threshold) >= LEAST_RECALL or count >= 8 * NEIGHBOURS:
+        met = nearest_within(start_buckets(nodes, seed), nodes, count, threshold)
+        near = best_lists(near.union(met) if near else met, count)
+        news = 1.0
+        while news > FEW:
+            before = near
+            near = best_lists(near.union(nearest_within(neighbourhoods(near), nodes, count, threshold)), count)
+            close = near.where(F.col("near") >= threshold - MARGIN)
+            fresh = close.join(before.select("u", "v", F.lit(1).alias("old")), ["u", "v"], "left").groupBy("u").agg(F.max(F.col("old").isNull().cast("int")).alias("new"))
+            news = fresh.agg(F.coalesce(F.avg("new"), F.lit(0.0))).first()[0]
+        groups = components(near.where(F.col("near").isNull() | (F.col("near") >= threshold - MARGIN)).select(F.col("u").alias("a"), F.col("v").alias("b")))
+        if recall(sample, groups) >= LEAST_RECALL:
             break
-        count *= 2
+        count, seed = 2 * count, seed + 1
     counts, links = links_in_groups(nodes.select("key", "v", "copies").join(groups.withColumnRenamed("node", "key"), "key"), threshold)
     parts = components(links).withColumnRenamed("node", "key")
     placed = rows.select("vec_id", "key").join(nodes.select("key", "copies"), "key", "left").join(counts, "key", "left").join(parts, "key", "left")
@@ -125,24 +164,31 @@ def near_duplicate_vectors(df: DataFrame, threshold: float = 0.98, vec_id: str =
     )
 
 
-def recall(nodes: DataFrame, sample: pd.DataFrame, groups: DataFrame, threshold: float) -> float:
-    """Share of the sample's true links whose two ends are in the same group."""
-    if sample.empty:
-        return 1.0
+def sampled_links(nodes: DataFrame, threshold: float) -> DataFrame:
+    """All links of some vectors: ``a`` and ``b``."""
+    sample = nodes.orderBy(F.xxhash64("key")).limit(AUDITED).select("key", "label", "v").toPandas()
+    return cut_lineage(nodes.select("key", "label", "v").mapInPandas(_links_with(sample, threshold), "a long, b long"), "sampled-links")
+
 
+def _links_with(sample: pd.DataFrame, threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             others = dict(list(batch.groupby(["label", batch["v"].map(len)])))
             for kind, chosen in sample.groupby(["label", sample["v"].map(len)]):
-                if kind in others:
-                    a, b = chosen["key"].to_numpy(), others[kind]["key"].to_numpy()
-                    i, j = np.nonzero((stack(chosen["v"]) @ stack(others[kind]["v"]).T >= threshold) & (a[:, None] != b))
+                for start in range(0, len(chosen) if kind in others else 0, 1_000):
+                    some = chosen[start : start + 1_000]
+                    a, b = some["key"].to_numpy(), others[kind]["key"].to_numpy()
+                    i, j = np.nonzero((stack(some["v"]) @ stack(others[kind]["v"]).T >= threshold) & (a[:, None] != b))
                     yield pd.DataFrame({"a": a[i], "b": b[j]})
 
-    true = nodes.select("key", "label", "v").mapInPandas(scan, "a long, b long")
+    return scan
+
+
+def recall(links: DataFrame, groups: DataFrame) -> float:
+    """Share of the links whose two ends are in the same group."""
     one, other = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
     found = F.coalesce((F.col("group_a") == F.col("group_b")).cast("int"), F.lit(0))
-    return true.join(one, "a", "left").join(other, "b", "left").agg(F.coalesce(F.avg(found), F.lit(1.0))).first()[0]
+    return links.join(one, "a", "left").join(other, "b", "left").agg(F.coalesce(F.avg(found), F.lit(1.0))).first()[0]
 
 
 def links_in_groups(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -159,9 +205,7 @@ def links_in_groups(members: DataFrame, threshold: float) -> tuple[DataFrame, Da
                 linked &= own[:, None] != own
             elif part["pair"].iloc[0]["i"] != part["pair"].iloc[0]["j"]:
                 linked[:] = False
-            left = np.arange(len(keys))  # smallest place that links lead to
-            while (lower := np.minimum(left, np.where(linked, left, len(keys)).min(axis=1))).tolist() != left.tolist():
-                left = lower
+            left = smallest_linked(linked)
             has = linked.any(axis=1)
             found.append(pd.DataFrame({"a": keys[has], "b": keys[left[has]], "others": (linked @ copies)[has]}))
         return pd.concat(found)

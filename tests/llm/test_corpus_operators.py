@@ -133,6 +133,25 @@ def test_vector_links(spark):
     assert found == {i: (5, 0, i == 0) for i in (0, 1, 2, 3, 4, 10)} | {i: (0, i, True) for i in (5, 6, 7, 8, 9)}
 
 
+def near_links(spark, x: np.ndarray, threshold: float) -> tuple[list, np.ndarray]:
+    """The rows found for vectors of one label, in order, and the number of links that each really has."""
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = embeddings.near_duplicate_vectors(rows, threshold).collect()
+    return sorted(found, key=lambda r: r.vec_id), (unit @ unit.T >= threshold).sum(axis=1) - 1
+
+
+def test_links_between_tight_groups(spark):
+    # Two groups of 100, whose vectors are all closer to their own group than to the other.
+    angle = np.arccos(0.983)
+    centres = np.zeros((2, 32))
+    centres[0, 0], centres[1, :2] = 1, (np.cos(angle), np.sin(angle))
+    x = np.repeat(centres, 100, axis=0) + np.random.default_rng(5).normal(0, 0.0002, (200, 32))
+    found, expected = near_links(spark, x, 0.98)
+    assert set(expected) == {199}
+    assert {(r.n_links, r.component_id) for r in found} == {(199, 0)}
+
+
 def test_classifiers_on_held_out_rows_and_without_labels(spark, sf001, docs, no_docs):
     from surveycal.llm import reports
 

@@ -1,7 +1,9 @@
 """Near-duplicate embeddings by NN-descent.
 
 Every vector keeps a list of its nearest neighbours with the same label.  The
-lists start from random-projection buckets.  Each round then
+lists start from random-projection buckets.  The more vectors a label has, the finer
+its buckets and the more tables of them there are, so that two vectors at the
+threshold share a bucket with the same high chance at every size.  Each round then
 compares the neighbours of every vector with each other, as neighbours of neighbours
 are often neighbours too, until few vectors find new close ones.
 
@@ -19,6 +21,7 @@ link with nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,9 +34,10 @@ from surveycal.session import cut_lineage
 
 NEIGHBOURS = 10
 GROUP = 256
-TABLES, SIGNS = 6, 8
+MISSED = 0.001  # chance that two vectors at the threshold share no bucket
 FEW = 0.01  # share of vectors with new close neighbours that ends the rounds
-AUDITED = 200
+AUDITED, MOST_AUDITED = 200, 20_000
+ENOUGH_LINKS = 100
 LEAST_RECALL = 0.99
 ROUNDING = 1e-9
 MARGIN = 0.02  # groups hang together through neighbours that are closer than the threshold less this
@@ -51,7 +55,14 @@ def smallest_linked(linked: np.ndarray) -> np.ndarray:
     return left
 
 
-def start_buckets(nodes: DataFrame, seed: int) -> DataFrame:
+def bucket_shape(size: int, threshold: float) -> tuple[int, int]:
+    """Number of tables, and of signs that make a bucket, for so many vectors."""
+    signs = max(0, math.ceil(math.log2(2 * size / GROUP)))
+    together = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** signs
+    return (math.ceil(math.log(MISSED) / math.log(1 - together)) if together < 1 - MISSED else 1), signs
+
+
+def start_buckets(nodes: DataFrame, threshold: float, seed: int) -> DataFrame:
     """The buckets of each vector: ``key`` and ``group``."""
 
     @F.pandas_udf("array<long>")
@@ -60,7 +71,7 @@ def start_buckets(nodes: DataFrame, seed: int) -> DataFrame:
         out = []
         for v, size in zip(vectors, sizes, strict=True):
             if (len(v), size) not in planes:
-                planes[len(v), size] = np.random.default_rng([seed, len(v)]).standard_normal((TABLES, SIGNS, len(v)))
+                planes[len(v), size] = np.random.default_rng([seed, len(v)]).standard_normal((*bucket_shape(size, threshold), len(v)))
             signs = planes[len(v), size] @ v > 0
             out.append(signs @ (1 << np.arange(signs.shape[1])))
         return pd.Series(out)
@@ -139,7 +150,7 @@ def near_duplicate_vectors(df: DataFrame, threshold: float = 0.98, vec_id: str =
     count, seed, near = NEIGHBOURS, 0, None
     sample = sampled_links(nodes, threshold)
     while True:
-        met = nearest_within(start_buckets(nodes, seed), nodes, count, threshold)
+        met = nearest_within(start_buckets(nodes, threshold, seed), nodes, count, threshold)
         near = best_lists(near.union(met) if near else met, count)
         news = 1.0
         while news > FEW:
@@ -165,9 +176,14 @@ def near_duplicate_vectors(df: DataFrame, threshold: float = 0.98, vec_id: str =
 
 
 def sampled_links(nodes: DataFrame, threshold: float) -> DataFrame:
-    """All links of some vectors: ``a`` and ``b``."""
-    sample = nodes.orderBy(F.xxhash64("key")).limit(AUDITED).select("key", "label", "v").toPandas()
-    return cut_lineage(nodes.select("key", "label", "v").mapInPandas(_links_with(sample, threshold), "a long, b long"), "sampled-links")
+    """All links of some vectors: ``a`` and ``b``. The sample grows until it has enough links or is very large."""
+    size = AUDITED
+    while True:
+        sample = nodes.orderBy(F.xxhash64("key")).limit(size).select("key", "label", "v").toPandas()
+        links = cut_lineage(nodes.select("key", "label", "v").mapInPandas(_links_with(sample, threshold), "a long, b long"), "sampled-links")
+        if len(sample) < size or size >= MOST_AUDITED or links.count() >= ENOUGH_LINKS:
+            return links
+        size *= 10
 
 
 def _links_with(sample: pd.DataFrame, threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

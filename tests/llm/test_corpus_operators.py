@@ -152,6 +152,14 @@ def test_links_between_tight_groups(spark):
     assert {(r.n_links, r.component_id) for r in found} == {(199, 0)}
 
 
+@pytest.mark.parametrize("size", [100, 10_000, 1_000_000, 100_000_000])
+def test_lone_pairs_share_a_small_bucket_at_every_size(size):
+    tables, signs = embeddings.bucket_shape(size, 0.98)
+    same_side = 1 - np.arccos(0.98) / np.pi
+    assert size / 2**signs <= embeddings.GROUP
+    assert 1 - (1 - same_side**signs) ** tables >= 0.999
+
+
 def test_classifiers_on_held_out_rows_and_without_labels(spark, sf001, docs, no_docs):
     from surveycal.llm import reports
 

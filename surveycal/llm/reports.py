@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveycal.llm import bpe, decontamination, embeddings, language, near_duplicates, personal_data, quality, repeated_runs, toxicity
+from surveycal.llm import bpe, decontamination, embeddings, language, near_duplicates, nearest_vectors, personal_data, quality, repeated_runs, toxicity
 from surveycal.llm.training import held_out
 from surveycal.session import join_path
 
@@ -117,3 +117,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate class of each embedding, among those with its label."""
     return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))

@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from surveycal.session import cut_lineage
 
 FITTED = 50_000  # sampled vectors, for the centroids
-LIST_SIZE, MOST_LISTS = 250, 8_192
+LIST_SIZE, MOST_LISTS = 1_000, 8_192
 ROUNDS = 8
 NEIGHBOURS = 16  # of each centroid, in the graph
 MOST_COPIES, COPY_RATIO = 4, 1.2  # lists of one vector, and how much farther than the nearest they may be (squared)
 AUDITED = 256
-RECALL = 0.98
-BLOCK = 2_000
+RECALL = 0.95
+HELD_BLOCK, ASKED_BLOCK = 5_000, 1_000
 SEED = 5
 
 
@@ -176,8 +176,8 @@ def search_lists(nodes: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
     """
     held = nodes.select("v", "ids", F.explode("lists").alias("list"))
     asked = wanted.select("key", "v", F.explode("lists").alias("list"))
-    blocks = held.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("held"))
-    blocks = F.broadcast(blocks.join(asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asked")), "list"))
+    blocks = held.groupBy("list").agg(F.ceil(F.count("*") / HELD_BLOCK).cast("int").alias("held"))
+    blocks = F.broadcast(blocks.join(asked.groupBy("list").agg(F.ceil(F.count("*") / ASKED_BLOCK).cast("int").alias("asked")), "list"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         rows = rows.join(blocks, "list").withColumn(f"{own}_block", F.pmod(F.xxhash64("v"), F.col(own)).cast("int"))

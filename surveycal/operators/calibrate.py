@@ -17,8 +17,11 @@ import math
 import warnings
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surveycal.functions.aggregates import broadcast_if_small, row_bound, sum_or_zero
 from surveycal.session import cut_lineage
@@ -112,6 +115,44 @@ def rake_cells(
     return cur.drop(*[f"_t{i}" for i in range(len(variables))]), sweeps
 
 
+def rake_problems(
+    cells: DataFrame, margins: Sequence[Margin], problem: str, max_sweeps: int = 100, epsilon: float = 1.0
+) -> DataFrame:
+    """Rake many small cell tables ``(problem, vars..., w0)`` at once, each until it stops by itself.
+
+    A problem has at most as many cells as the levels of the margins allow, so each is
+    fitted within one task, by the steps and the stop rule of :func:`rake_cells`.  A level
+    that a problem lacks, or that a margin lacks, fails the job with both names.
+    """
+    variables = [v for v, _ in margins]
+    # At most one row per problem and one per level.
+    present = cells.groupBy(problem).agg(*[F.collect_set(_level(v)).alias(v) for v in variables]).collect()
+    targets = {v: {r["level"]: float(r["freq"]) for r in m.select(F.col("level").cast("string"), "freq").collect()} for v, m in margins}
+    wrong = [
+        f"{problem}={row[problem]}: {v}={level!r} only in {'data' if level in row[v] else 'margin'}"
+        for row in present for v in variables for level in sorted(set(row[v]) ^ set(targets[v]))
+    ]
+    if wrong:
+        raise CalibrationError(f"raking levels do not match their margins: {', '.join(wrong)}")
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        w = group["w0"].to_numpy(float)
+        places = [pd.factorize(group[v].astype(str)) for v in variables]
+        steps = [(place, np.array([targets[v][level] for level in levels])) for v, (place, levels) in zip(variables, places, strict=True)]
+        limit = epsilon * w.sum() if epsilon < 1 else epsilon
+        for _ in range(max_sweeps):
+            before = w
+            for place, target in steps:
+                w = w * (target / np.bincount(place, w))[place]
+            if np.abs(w - before).max() < limit:
+                break
+        else:
+            warnings.warn(f"raking did not converge within {max_sweeps} sweeps", RuntimeWarning, stacklevel=2)
+        return group.assign(w=w)
+
+    return cells.groupBy(problem).applyInPandas(fit, T.StructType([*cells.schema, T.StructField("w", T.DoubleType())]))
+
+
 def rake(
     df: DataFrame,
     weight: str,

@@ -103,6 +103,17 @@ def population_margins(census: DataFrame) -> DataFrame:
     return age.unionByName(gender)
 
 
+def margins_within(census: DataFrame, age_groups: Sequence[str]) -> DataFrame:
+    """Margins of the people in some age groups only: ``(variable, level, freq)``.
+
+    The age margin comes from the cube's subtotals; the gender margin adds up its cells.
+    """
+    chosen = census.where(F.col("age_group").isin(*age_groups))
+    gender = chosen.where(~F.col("gender").contains("Total")).groupBy(F.col("gender").alias("level")).agg(F.sum("freq").alias("freq"))
+    age = population_margins(chosen).where("variable = 'age_group'")
+    return age.unionByName(gender.select(F.lit("gender").alias("variable"), "level", "freq"))
+
+
 def margin(margins: DataFrame, variable: str) -> DataFrame:
     """One margin as ``(level, freq)``."""
     return margins.where(F.col("variable") == variable).select("level", "freq")

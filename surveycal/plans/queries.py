@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import uuid
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,18 +29,22 @@ def _tables(spark: SparkSession, folder: str):
     return load_tables(spark, folder)
 
 
-class _Inputs:
+class Inputs:
     """The tables of one folder and the intermediate results a query reads more than once.
 
     Each result is built on first use.  Those read by several consumers are
     written once under the checkpoint folder, so the raw respondents are
     scanned and deduplicated once per query instead of once per consumer, and
     the sampled and self-selected branches share the same current rows.
+    ``submitted_before`` leaves out later uploads, as if they hadn't arrived yet.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, submitted_before: datetime.datetime | None = None):
         self.spark = spark
         self.tables = load_tables(spark, folder)
+        if submitted_before is not None:
+            known = self.tables.respondents.where(F.col("submitted_at") < F.lit(submitted_before))
+            self.tables = replace(self.tables, respondents=known)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -127,12 +132,12 @@ SAMPLED_WEIGHT_COLUMNS = [
 
 def weight_sampled_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Design, non-response, raked and trimmed weights of each complete sampled respondent."""
-    return _Inputs(spark, folder).weighted
+    return Inputs(spark, folder).weighted
 
 
 def represented_population(spark: SparkSession, folder: str) -> DataFrame:
     """How many people the sample represents by age group and gender (sum of raked weights)."""
-    w = _Inputs(spark, folder).raked.where(F.col("wt_rake").isNotNull())
+    w = Inputs(spark, folder).raked.where(F.col("wt_rake").isNotNull())
     return w.groupBy("age_group", "gender").agg(
         F.count(F.lit(1)).alias("respondents"), F.sum("wt_rake").alias("represented")
     )
@@ -245,7 +250,7 @@ def attach_demographics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _complete(spark: SparkSession, folder: str):
-    r = _Inputs(spark, folder)
+    r = Inputs(spark, folder)
     return r.tables, r.split, r.sampled
 
 
@@ -295,7 +300,7 @@ def household_nonresponse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _final(spark: SparkSession, folder: str) -> DataFrame:
-    return _Inputs(spark, folder).final
+    return Inputs(spark, folder).final
 
 
 def person_nonresponse(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,12 +325,12 @@ def calibration_eligible(spark: SparkSession, folder: str) -> DataFrame:
 
 def rake(spark: SparkSession, folder: str) -> DataFrame:
     """Final weights raked to the census age and gender margins."""
-    return _Inputs(spark, folder).raked.select("studyid", "age_group", "gender", "final_wt", "wt_rake")
+    return Inputs(spark, folder).raked.select("studyid", "age_group", "gender", "final_wt", "wt_rake")
 
 
 def rake_subset(spark: SparkSession, folder: str) -> DataFrame:
     """Rake only the internet-mode respondents to the full census margins."""
-    r = _Inputs(spark, folder)
+    r = Inputs(spark, folder)
     mode = r.split.select("studyid", "survey_mode")
     subset = prepare.calibration_eligible(r.final, "final_wt", weighting.RAKE_VARIABLES).join(mode, "studyid")
     subset = cut_lineage(subset.where(F.col("survey_mode") == 2), "rake_subset")
@@ -335,14 +340,14 @@ def rake_subset(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_stratify(spark: SparkSession, folder: str) -> DataFrame:
     """Final weights scaled so each census age group is matched exactly."""
-    r = _Inputs(spark, folder)
+    r = Inputs(spark, folder)
     w = prepare.calibration_eligible(r.final, "final_wt", weighting.RAKE_VARIABLES)
     age = prepare.margin(prepare.population_margins(r.tables.census), "age_group")
     return calibrate.post_stratify(w, "final_wt", "age_group", age).select("studyid", "age_group", "final_wt", "wt_ps")
 
 
 def _raked_only(spark: SparkSession, folder: str) -> DataFrame:
-    return _Inputs(spark, folder).raked
+    return Inputs(spark, folder).raked
 
 
 def weight_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,17 +362,17 @@ def weight_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def trim_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Raked weights clamped to their 1st and 99th percentiles, total kept."""
-    return _Inputs(spark, folder).weighted.select("studyid", "wt_rake", "wt_rake_trim")
+    return Inputs(spark, folder).weighted.select("studyid", "wt_rake", "wt_rake_trim")
 
 
 def weighted_margins(spark: SparkSession, folder: str) -> DataFrame:
     """Trimmed-weight totals of the sampled cohort by age group, gender and area."""
-    return weighting.blending_margins(_Inputs(spark, folder).weighted)
+    return weighting.blending_margins(Inputs(spark, folder).weighted)
 
 
 def self_selected_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Starting weight of each self-selected respondent."""
-    r = _Inputs(spark, folder)
+    r = Inputs(spark, folder)
     margins = weighting.blending_margins(r.weighted)
     ss = calibrate.self_selected_weights(r.self_selected, prepare.margin(margins, "chsa_pre_2023"))
     return ss.select("studyid", "chsa_pre_2023", "final_wt")
@@ -375,7 +380,7 @@ def self_selected_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def blend_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Both cohorts with the weight each brings to the blend."""
-    r = _Inputs(spark, folder)
+    r = Inputs(spark, folder)
     margins = cut_lineage(weighting.blending_margins(r.weighted), "blend_margins")
     return weighting.blend(r.weighted, r.self_selected, margins).select(
         "studyid", "upld_survey_type", "chsa_pre_2023", "age_group", "gender", "final_wt", "wt_rake_trim", "final_wt2"
@@ -383,12 +388,12 @@ def blend_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _delivered(spark: SparkSession, folder: str) -> DataFrame:
-    return _Inputs(spark, folder).delivered
+    return Inputs(spark, folder).delivered
 
 
 def rerake_blended(spark: SparkSession, folder: str) -> DataFrame:
     """Blended weights raked to the sampled cohort's weighted totals."""
-    r = _Inputs(spark, folder)
+    r = Inputs(spark, folder)
     margins = cut_lineage(weighting.blending_margins(r.weighted), "blend_margins")
     blended = cut_lineage(weighting.blend(r.weighted, r.self_selected, margins), "blended")
     raked = calibrate.rake(
@@ -441,7 +446,7 @@ def write_weighted_output(spark: SparkSession, folder: str) -> DataFrame:
 
 def trim_margin_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the first trim moved the weighted totals from the census margins."""
-    r = _Inputs(spark, folder)
+    r = Inputs(spark, folder)
     return checks.margin_drift(r.weighted, prepare.population_margins(r.tables.census), "wt_rake", "wt_rake_trim")
 
 
@@ -455,13 +460,13 @@ def weighted_population_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def weight_audit(spark: SparkSession, folder: str) -> DataFrame:
     """One-row audit of the delivered weights."""
-    r = _Inputs(spark, folder)
+    r = Inputs(spark, folder)
     return checks.weight_audit(r.delivered, prepare.population_margins(r.tables.census))
 
 
 def effective_sample_size(spark: SparkSession, folder: str) -> DataFrame:
     """Kish effective sample size and design effect of the delivered weight, by area and overall."""
-    return checks.effective_sample_size(_Inputs(spark, folder).delivered, "wt_rake2_trim")
+    return checks.effective_sample_size(Inputs(spark, folder).delivered, "wt_rake2_trim")
 
 
 def response_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,9 +27,11 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A space before white space or the end belongs to a longer run, so such texts can't be cut at single spaces.
 SPACE_RUN = re.compile(r" (?:\s|$)")
 
-CACHED_PIECES = 400_000
-CACHED_PAIRS = 1_000_000
-GROUP_CHARS = 6_000_000
+# What a worker process may keep: bytes in each cache of words, with what Python needs for an entry, and token pairs.
+CACHED_BYTES = 24_000_000
+ENTRY_BYTES = 200
+CACHED_PAIRS = 200_000
+GROUP_CHARS = 2_000_000
 
 
 def byte_of_char() -> dict[str, int]:
@@ -43,10 +45,45 @@ def byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class BpeCodec:
-    """Encoder and decoder for one tokenizer file with a byte-level BPE model."""
+class WordCache(dict[str | bytes, bytes]):
+    """Ids of words seen before, up to a limit in bytes."""
+
+    def __init__(self, limit: int = CACHED_BYTES):
+        super().__init__()
+        self.limit, self.size = limit, 0
+
+    def make_room(self) -> None:
+        """Forget all words once they take more than the limit."""
+        if self.size > self.limit:
+            self.clear()
+            self.size = 0
+
+    def add(self, found: dict[str | bytes, bytes]) -> None:
+        self.size += sum(len(word) + len(ids) + ENTRY_BYTES for word, ids in found.items())
+        self.update(found)
+
+
+class BpeDecoder:
+    """The bytes of each token of a tokenizer file with a byte-level BPE model."""
 
     def __init__(self, tokenizer_json: str):
+        spec = json.loads(tokenizer_json)
+        to_byte = byte_of_char()
+        added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        vocabulary = {i: bytes(to_byte[c] for c in entry) for entry, i in spec["model"]["vocab"].items() if entry not in added}
+        self.text_of = vocabulary | {i: text.encode() for text, i in added.items()}
+
+    def decode(self, ids: bytes | None) -> str:
+        """The text of little-endian 32-bit ids; incomplete characters become U+FFFD."""
+        tokens = memoryview(ids or b"").cast("I")
+        return b"".join(map(self.text_of.__getitem__, tokens)).decode("utf-8", "replace")
+
+
+class BpeCodec(BpeDecoder):
+    """Encoder and decoder for one tokenizer file."""
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__(tokenizer_json)
         spec = json.loads(tokenizer_json)
         model, to_byte = spec["model"], byte_of_char()
 
@@ -54,8 +91,7 @@ class BpeCodec:
             return bytes(to_byte[c] for c in entry)
 
         added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.ids = {raw(entry): i for entry, i in model["vocab"].items() if entry not in added}
-        self.text_of = {i: b for b, i in self.ids.items()} | {i: text.encode() for text, i in added.items()}
+        self.ids = {self.text_of[i]: i for entry, i in model["vocab"].items() if entry not in added}
         self.longest = max(map(len, self.ids))
         self.merged: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, merge in enumerate(model["merges"]):
@@ -64,9 +100,7 @@ class BpeCodec:
         self.added = {text: i.to_bytes(4, "little") for text, i in added.items()}
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.words: dict[bytes, bytes] = {}
-        self.after_space: dict[str, bytes] = {}
-        self.at_start: dict[str, bytes] = {}
+        self.words, self.after_space, self.at_start = WordCache(), WordCache(), WordCache()
 
     def merge(self, text: bytes) -> list[int]:
         """BPE by its definition: join the pair of lowest rank until none is left."""
@@ -121,15 +155,13 @@ class BpeCodec:
             out[word] = b"".join(reversed(tokens))
         return out
 
-    def learn(self, cache: dict[str, bytes], pieces: set[str], lead: str) -> None:
+    def learn(self, cache: WordCache, pieces: set[str], lead: str) -> None:
         """Add the ids of ``lead + piece`` for the pieces that the cache lacks."""
-        if len(cache) > CACHED_PIECES:
-            cache.clear()
+        cache.make_room()
         words = {p: [w.encode() for w in WORDS.findall(lead + p)] for p in pieces if p not in cache}
-        if len(self.words) > CACHED_PIECES:
-            self.words.clear()
-        self.words |= self.encode_words({w for ws in words.values() for w in ws} - self.words.keys())
-        cache.update((p, b"".join(map(self.words.__getitem__, ws))) for p, ws in words.items())
+        self.words.make_room()
+        self.words.add(self.encode_words({w for ws in words.values() for w in ws} - self.words.keys()))
+        cache.add({p: b"".join(map(self.words.__getitem__, ws)) for p, ws in words.items()})
 
     def encode_group(self, texts: list[str]) -> list[bytes]:
         """Encode texts that hold no added token."""
@@ -172,21 +204,16 @@ class BpeCodec:
         flush()
         return out
 
-    def decode(self, ids: bytes | None) -> str:
-        """The text of little-endian 32-bit ids; incomplete characters become U+FFFD."""
-        tokens = memoryview(ids or b"").cast("I")
-        return b"".join(map(self.text_of.__getitem__, tokens)).decode("utf-8", "replace")
-
 
-_codecs: dict[str, BpeCodec] = {}
+_codecs: dict[tuple[type, str], BpeDecoder] = {}
 
 
-def codec_of(tokenizer_json: str) -> BpeCodec:
-    """The codec of this worker process, kept with its caches between tasks."""
-    if tokenizer_json not in _codecs:
+def codec_of(kind: type[BpeDecoder], tokenizer_json: str) -> BpeDecoder:
+    """The encoder or decoder of this worker process, kept with its caches between tasks."""
+    if (kind, tokenizer_json) not in _codecs:
         _codecs.clear()
-        _codecs[tokenizer_json] = BpeCodec(tokenizer_json)
-    return _codecs[tokenizer_json]
+        _codecs[kind, tokenizer_json] = kind(tokenizer_json)
+    return _codecs[kind, tokenizer_json]
 
 
 def read_tokenizer(path: str) -> str:
@@ -194,13 +221,13 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def _udf(df: DataFrame, tokenizer_path: str, kind, apply) -> Column:
+def _udf(df: DataFrame, tokenizer_path: str, codec_kind: type[BpeDecoder], kind, apply) -> Column:
     # A tokenizer file has a fixed size of a few MB, so it can be broadcast.
     shared = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     @F.pandas_udf(kind)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = codec_of(shared.value)
+        codec = codec_of(codec_kind, shared.value)
         for batch in batches:
             yield pd.Series(apply(codec, batch), dtype=object)
 
@@ -212,11 +239,11 @@ def encode(df: DataFrame, tokenizer_path: str, text: str = "text", into: str = "
 
     A column named ``into`` is replaced; all other columns and rows stay.
     """
-    run = _udf(df, tokenizer_path, BinaryType(), lambda codec, texts: codec.encode(texts))
+    run = _udf(df, tokenizer_path, BpeCodec, BinaryType(), lambda codec, texts: codec.encode(texts))
     return df.withColumn(into, run(F.col(text)))
 
 
 def decode(df: DataFrame, tokenizer_path: str, ids: str = "ids", into: str = "text") -> DataFrame:
     """Add the text that the ids stand for. Null ids give an empty text."""
-    run = _udf(df, tokenizer_path, StringType(), lambda codec, rows: [codec.decode(r) for r in rows])
+    run = _udf(df, tokenizer_path, BpeDecoder, StringType(), lambda codec, rows: [codec.decode(r) for r in rows])
     return df.withColumn(into, run(F.col(ids)))

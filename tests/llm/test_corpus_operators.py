@@ -48,6 +48,20 @@ def no_docs(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_the_encoder_keeps_no_more_than_its_limit():
+    codec = bpe.BpeCodec(bpe.read_tokenizer(tokenizer_path()))
+    for cache in (codec.words, codec.after_space, codec.at_start):
+        cache.limit = 100_000
+    whole = Tokenizer.from_file(tokenizer_path())
+    most = 0
+    for seed in range(40):  # new words each time, some of them very long
+        text = " ".join(f"{seed}w{i:x}" + "long" * (i % 50) for i in range(100))
+        assert list(memoryview(codec.encode([text])[0]).cast("I")) == whole.encode(text, add_special_tokens=False).ids
+        most = max(most, codec.after_space.size)
+    # The words of one text may come on top of the limit.
+    assert 100_000 < most < 200_000
+
+
 def test_encoding_equals_the_tokenizers_library_and_decodes_back(spark):
     odd = ["", " ", "a  b   c\n\n d \t", "it's we'll don't", "日本語 ١٢٣ ½", "👩‍👩‍👧", "x" * 2000, "<|endoftext|>one <|endoftext|>", "a\u0085b"]
     texts = [t or "" for _, t in TEXTS] + odd

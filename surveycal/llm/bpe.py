@@ -28,9 +28,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 SPACE_RUN = re.compile(r" (?:\s|$)")
 
 # What a worker process may keep: bytes in each cache of words, with what Python needs for an entry, and token pairs.
-CACHED_BYTES = 24_000_000
+CACHED_BYTES = 60_000_000
 ENTRY_BYTES = 200
-CACHED_PAIRS = 200_000
+CACHED_PAIRS = 400_000
 GROUP_CHARS = 2_000_000
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from surveycal.functions.aggregates import broadcast_if_small, row_bound, sum_or_zero
 from surveycal.functions.dates import complete_birth_date
+from surveycal.functions.quantiles import quantiles, value_counts
+from surveycal.session import cut_lineage
 
 
 def key_uniqueness(split: DataFrame, raw: DataFrame) -> DataFrame:
@@ -72,38 +74,23 @@ def design_check(
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Minimum, quartiles, mean, maximum and null count of numeric columns, in one pass.
+    """Minimum, quartiles, mean, maximum and null count of numeric columns, from one scan.
 
-    Quartiles interpolate linearly between order statistics.
+    Quartiles interpolate linearly between order statistics.  A column without values has
+    null statistics.
     """
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [
-            F.min(v).alias(f"{c}__min"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.max(v).alias(f"{c}__max"),
-            F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-        ]
-    wide = df.agg(*aggs)
-    parts = [
-        wide.select(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q1"),
-            F.col(f"{c}__q")[1].alias("median"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__q")[2].alias("q3"),
-            F.col(f"{c}__max").alias("max"),
-            F.col(f"{c}__nulls").cast("long").alias("nulls"),
-        )
-        for c in columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = cut_lineage(value_counts(df, columns), "profile")
+    quartiles = quantiles(counts, (25, 50, 75))
+    rows = [(c, *quartiles.get(c, (None, None, None))) for c in columns]
+    table = df.sparkSession.createDataFrame(rows, "column_name string, q1 double, median double, q3 double")
+    sums = counts.groupBy("column_name").agg(
+        F.min("v").alias("min"),
+        F.try_divide(F.sum(F.col("v") * F.col("c")), F.sum(F.when(F.col("v").isNotNull(), F.col("c")))).alias("mean"),
+        F.max("v").alias("max"),
+        F.sum(F.when(F.col("v").isNull(), F.col("c")).otherwise(0)).alias("nulls"),
+    )
+    profile = table.join(sums, "column_name", "left").fillna(0, ["nulls"])
+    return profile.select("column_name", "min", "q1", "median", "mean", "q3", "max", "nulls")
 
 
 def level_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveycal.functions.aggregates import row_bound
-from surveycal.operators import calibrate, checks, geography, impute, prepare, recode, weights
+from surveycal.operators import calibrate, checks, geography, impute, impute_quality, prepare, recode, weights
 from surveycal.plans import pipeline, weighting
 from surveycal.plans.tables import load_tables
 from surveycal.session import cut_lineage, join_path, output_dir
@@ -618,6 +618,11 @@ def impute_lasso(spark: SparkSession, folder: str) -> DataFrame:
     return _imputed(spark, folder, "lasso")
 
 
+def compare_imputations(spark: SparkSession, folder: str) -> DataFrame:
+    """How often forests and single trees find known answers of the sampled cohort that were hidden from them."""
+    return impute_quality.compare_methods(_sampled_demographics(spark, folder).select(*IMPUTED_COLUMNS))
+
+
 # -------------------------------------------------------------- streaming
 
 INTAKE_COLUMNS = [

@@ -9,12 +9,12 @@ Texts that are null or hold no letter get the language ``und`` and the score 0.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from surveycal.llm.training import bounded_sample, held_out
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 SLICE_CHARS = 1_000_000
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 
 

@@ -189,3 +189,8 @@ def test_classifiers_on_held_out_rows_and_without_labels(spark, sf001, docs, no_
     assert {r.language.lang for r in language.identify(docs, silent).collect()} == {"und"}
     chain = toxicity.fit_chain(no_docs, labels.limit(0), ["toxic"])
     assert all(r.toxicity.toxic < 0.01 for r in toxicity.score_toxicity(docs, chain).collect())
+
+
+def test_signs_that_count_are_no_letters():
+    model = language.LanguageModel(["en"], np.zeros(1), np.zeros((language.BUCKETS, 1)))
+    assert model.predict(["①", "½ ²", "Ⅳ", "12_3", "", None, "é", "語"])[0] == ["und"] * 6 + ["en"] * 2

@@ -3,11 +3,13 @@
 1. Each text becomes its set of distinct word shingles.  Texts with equal sets
    count as one from here on, so copies cost nothing more.
 2. MinHash samples of a set are cut into bands.  Sets that share a band are
-   candidates, and candidates that hang together form a group.
+   candidates.
 3. The samples are also folded into an odd sketch: a bitmap in which every sample
    flips one bit.  The number of bits in which two sketches differ estimates how
-   similar their sets are, and pairs that are clearly too different stop there.
-4. The other pairs are compared on their full sets.
+   similar their sets are, and candidates that are clearly too different stop
+   there.  What the others hold together forms a group, so pages that only share
+   boilerplate don't end up in one.
+4. Groups are compared on their full sets.
 
 Groups are compared in blocks of bounded size, and a block reports only the links
 that join its parts, never all pairs.  Two sets whose similarity is just at the
@@ -85,6 +87,23 @@ def estimated_similarity(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS * np.log(left) / (4 * SKETCHED)
 
 
+def most_differing(percent: int) -> int:
+    """The number of bits in which the sketches of two sets may differ before the sets count as clearly too different."""
+    return int(SKETCH_BITS / 2 * (1 - np.exp(4 * SKETCHED * (percent / 100 - SLACK - 1) / SKETCH_BITS)))
+
+
+def sketch_links(keys: np.ndarray, sketches: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Links that join what belongs together judging by the sketches, given as rows of 64-bit words."""
+    part, found = np.arange(len(keys)), []
+    for i in range(len(keys)):
+        near = np.bitwise_count(sketches[i] ^ sketches[i + 1 :]).sum(axis=1) <= most
+        for other in np.unique(part[i + 1 :][near]):
+            if other != part[i]:
+                found.append((int(keys[i]), int(keys[other])))
+                part[part == other] = part[i]
+    return found
+
+
 def links_within(keys: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join what belongs together among the given sets, confirmed on the full sets."""
     sizes = np.array([len(s) for s in sets])
@@ -121,21 +140,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
 
     n_samples = ROWS * (BANDS if percent >= 85 else MORE_BANDS)
 
-    @F.pandas_udf("n long, key long, bands array<long>, sketch binary")
+    @F.pandas_udf("n long, key long, bands array<long>, sketch array<long>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for shingles in shingle_sets(texts):
                 least = samples(shingles, n_samples)
-                rows.append((len(shingles), set_key(shingles), band_keys(least), odd_sketch(least[:SKETCHED])) if len(shingles) else (0, 0, [], b""))
+                rows.append((len(shingles), set_key(shingles), band_keys(least), np.frombuffer(odd_sketch(least[:SKETCHED]), dtype=np.int64)) if len(shingles) else (0, 0, [], []))
             yield pd.DataFrame(rows, columns=["n", "key", "bands", "sketch"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     signed = cut_lineage(rows.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), sign("text").alias("s")).select("doc_id", "row_key", "s.*"), "signatures")
-    distinct = signed.where("n > 0").groupBy("key").agg(F.min("row_key").alias("row_key"), F.first("bands").alias("bands"))
-    banded = distinct.select("key", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a < last")
-    candidates = components(banded.join(shared.drop("last"), "band").select("a", F.col("key").alias("b")))
+    distinct = signed.where("n > 0").groupBy("key").agg(F.min("row_key").alias("row_key"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    candidates = components(likely_links(distinct, most_differing(percent)))
     links = cut_lineage(_confirmed(rows, distinct.select("key", "row_key"), candidates, percent), "near-duplicates")
     # Equal sets share a key, so a class is a component of keys.
     classes = signed.select("doc_id", "row_key", "n", "key").join(components(links).withColumnRenamed("node", "key"), "key", "left")
@@ -153,6 +170,33 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     )
 
 
+def likely_links(distinct: DataFrame, most: int) -> DataFrame:
+    """Links between sets that share a band and whose sketches differ in at most ``most`` bits.
+
+    Each set is first held against the smallest key of its band.  Only bands in
+    which some set is too far from that one have their other pairs compared.
+    """
+    banded = distinct.select("key", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a < last").drop("last")
+    placed = cut_lineage(banded.join(shared, "band").where("a < key"), "bands")
+    sketches = distinct.select("key", "sketch")
+    differing = F.aggregate(F.zip_with("sketch", "first", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    pairs = placed.select("a", "key").distinct().join(sketches, "key").join(sketches.toDF("a", "first"), "a")
+    pairs = cut_lineage(pairs.select("a", "key", (differing <= most).alias("near")), "band-pairs")
+    mixed = placed.join(pairs.where("not near"), ["a", "key"], "left_semi").select("band").distinct()
+    members = placed.join(mixed, "band", "left_semi")
+    members = cut_lineage(members.select("band", "key").union(members.select("band", "a").distinct()), "mixed-bands")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        links: list[tuple[int, int]] = []
+        for _, part in group.drop_duplicates(["band", "key"]).groupby("band", sort=False):
+            links += sketch_links(part["key"].to_numpy(), np.stack(part["sketch"].to_list()), most)
+        return pd.DataFrame(links, columns=["a", "key"], dtype="int64")
+
+    blocks = in_blocks(members, "band", "key", BLOCK).select("pack", "band", "key").join(sketches, "key")
+    return pairs.where("near").select("a", F.col("key").alias("b")).union(blocks.groupBy("pack").applyInPandas(compare, "a long, key long"))
+
+
 def _confirmed(rows: DataFrame, distinct: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Links between the distinct sets of each candidate group."""
     groups = cut_lineage(candidates.join(distinct.withColumnRenamed("key", "node"), "node"), "candidates")

@@ -96,6 +96,44 @@ def test_near_duplicates(docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def changed_copies(seed: int, copies: int, words: int) -> list[str]:
+    """A text and versions of it in which more and more words are changed."""
+    rng, texts = random.Random(seed), [prose(seed, words).split()]
+    for _ in range(copies):
+        texts.append(rng.choice(texts).copy())
+        texts[-1][rng.randrange(words)] = f"new{rng.randrange(10**9)}"
+    return [" ".join(t) for t in texts]
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    texts = [t for seed in range(12) for t in changed_copies(seed, 12, 60 + 10 * seed)]
+    texts += [texts[0].upper(), "a b", "A  b", "a b c"]
+    sets = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for w in (t.lower().split() for t in texts)]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                old, new = max(component[i], component[j]), min(component[i], component[j])
+                component = [new if c == old else c for c in component]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(i, len(sets[i]), c) for i, c in enumerate(component)]
+
+
+def test_pages_that_share_boilerplate_form_no_group(spark):
+    # Half of each page is the same, so the sets of two pages have a similarity of a third.
+    boilerplate = [f"menu{i}" for i in range(100)]
+    texts = [" ".join(boilerplate + [f"p{page}w{i}" for i in range(96)]) for page in range(1500)]
+    rows = []
+    for shingles in near_duplicates.shingle_sets(texts):
+        least = near_duplicates.samples(shingles)
+        sketch = np.frombuffer(near_duplicates.odd_sketch(least), dtype=np.int64)
+        rows.append((near_duplicates.set_key(shingles), near_duplicates.band_keys(least).tolist(), sketch.tolist()))
+    bands = Counter(band for _, keys, _ in rows for band in keys)
+    assert max(bands.values()) > 2
+    distinct = spark.createDataFrame(rows, "key long, bands array<long>, sketch array<long>")
+    assert near_duplicates.likely_links(distinct, near_duplicates.most_differing(85)).count() == 0
+
+
 def test_sketches_keep_pairs_at_the_threshold():
     rng = np.random.default_rng(1)
     lost = 0

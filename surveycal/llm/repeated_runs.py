@@ -109,12 +109,16 @@ def kept_words(text: str | None, keep: np.ndarray) -> bytes:
 UNITS: dict[str, tuple[Callable, Callable]] = {"bytes": (byte_elements, kept_bytes), "words": (word_elements, kept_words)}
 
 
-def remove_repeats(docs: DataFrame, unit: str, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """What is left of each text without the windows of ``length`` units that also start elsewhere.
+def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
 
-    Returns one row a document: ``doc_id``, ``n`` units, ``n_removed``, ``n_spans``
-    (unbroken removed parts) and ``kept_sha256`` of the rest.  Words are joined by
-    one space.  Windows are judged on the input and never cross texts.
+
+def scan_chunks(rows: DataFrame, unit: str, length: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The chunks of all texts.
+
+    Returns the scanned rows (``n`` units and a digest of all of them), every chunk
+    of every row by its ``place``, and the distinct chunks: where one of them stands
+    (``at``), whether it also stands elsewhere (``again``), and its ``anchor``.
     """
     elements, kept = UNITS[unit]
 
@@ -128,6 +132,22 @@ def remove_repeats(docs: DataFrame, unit: str, length: int, doc_id: str = "doc_i
                 rows.append((len(found), digest, chunks.anchors.astype(np.int64), chunks.ids.astype(np.int64)))
             yield pd.DataFrame(rows, columns=["n", "all_sha256", "anchors", "ids"])
 
+    scanned = cut_lineage(rows.select("doc_id", "text_key", scan("text").alias("s")).select("doc_id", "text_key", "s.*"), "runs")
+    pairs = scanned.select("text_key", F.posexplode(F.arrays_zip("anchors", "ids")).alias("place", "c")).select("text_key", "place", "c.*")
+    # Copies of a text have the same places, so a chunk with two places stands in different texts or twice in one.
+    place = F.struct("text_key", "place")
+    chunks = pairs.groupBy("ids").agg(F.min(place).alias("at"), (F.min(place) != F.max(place)).alias("again"), F.first("anchors").alias("anchor"))
+    return scanned, pairs, cut_lineage(chunks, "chunks")
+
+
+def compare_windows(rows: DataFrame, chunks: DataFrame, repeated: DataFrame, unit: str, length: int) -> DataFrame:
+    """Compare the single windows of chunks that differ but share their anchor.
+
+    Returns the texts that hold such chunks (``chosen``) or the chunks listed in
+    ``repeated`` (``whole``), each with its windows that stand in two places.
+    """
+    elements, _ = UNITS[unit]
+
     @F.pandas_udf("array<long>")
     def cores_of(texts: pd.Series, chosen: pd.Series) -> pd.Series:
         rows = []
@@ -145,33 +165,9 @@ def remove_repeats(docs: DataFrame, unit: str, length: int, doc_id: str = "doc_i
             rows.append(chunks.windows[chunks.places(places)[close]].astype(np.int64))
         return pd.Series(rows, dtype=object)
 
-    @F.pandas_udf("n_removed long, n_spans long, kept_sha256 string")
-    def cut(texts: pd.Series, whole: pd.Series, chosen: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value, found, full, single, ids in zip(texts, elements(texts), whole, chosen, repeated):
-            chunks = Chunks(found, length)
-            places = chunks.places(np.sort(single))
-            places = places[np.isin(chunks.windows[places], np.asarray(ids, dtype=np.int64).astype(np.uint64))]
-            change = np.zeros(chunks.size + 1, dtype=np.int64)
-            for starts in (places, chunks.places(np.sort(full))):
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + length, -1)
-            removed = np.cumsum(change)[:-1] > 0
-            spans = np.count_nonzero(removed & ~np.concatenate([[False], removed[:-1]]))
-            rows.append((np.count_nonzero(removed), spans, hashlib.sha256(kept(value, ~removed)).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept_sha256"])
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-    scanned = cut_lineage(rows.select("doc_id", "text_key", scan("text").alias("s")).select("doc_id", "text_key", "s.*"), "runs")
-    pairs = scanned.select("text_key", F.posexplode(F.arrays_zip("anchors", "ids")).alias("place", "c")).select("text_key", "place", "c.*")
-    # Copies of a text have the same places, so a chunk with two places stands in different texts or twice in one.
-    place = F.struct("text_key", "place")
-    chunks = pairs.groupBy("ids").agg(F.min(place).alias("at"), (F.min(place) != F.max(place)).alias("again"), F.first("anchors").alias("anchor"))
-    chunks = cut_lineage(chunks, "chunks")
     several = chunks.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     compared = chunks.join(several, "anchor", "left_semi").select("at.*", F.lit(False).alias("whole"))
-    repeated = pairs.join(chunks.where("again").select("ids"), "ids", "left_semi").select("text_key", "place", F.lit(True).alias("whole"))
-    wanted = compared.union(repeated).groupBy("text_key").agg(
+    wanted = compared.union(repeated.select("text_key", "place", F.lit(True).alias("whole"))).groupBy("text_key").agg(
         F.collect_set(F.when(F.col("whole"), F.col("place"))).alias("whole"), F.collect_set(F.when(~F.col("whole"), F.col("place"))).alias("chosen")
     )
     touched = rows.select("text_key", "text").join(wanted.hint("merge"), "text_key").dropDuplicates(["text_key"])
@@ -181,8 +177,11 @@ def remove_repeats(docs: DataFrame, unit: str, length: int, doc_id: str = "doc_i
     close = cut_lineage(close.select("text_key", windows_of("text", "chosen", "again").alias("windows")), "windows")
     hits = _found_again(close.select("text_key", F.explode("windows").alias("id"))).withColumnRenamed("again", "repeated")
     empty = F.array().cast("array<long>")
-    results = touched.drop("cores").join(hits, "text_key", "left").withColumn("repeated", F.coalesce("repeated", empty))
-    results = results.select("text_key", cut("text", "whole", "chosen", "repeated").alias("r")).select("text_key", "r.*")
+    return touched.drop("cores").join(hits, "text_key", "left").withColumn("repeated", F.coalesce("repeated", empty))
+
+
+def kept_rows(scanned: DataFrame, results: DataFrame, length: int) -> DataFrame:
+    """One row a document, from what was removed from each distinct text."""
     texts = scanned.groupBy("text_key").agg(F.count("*").alias("copies"))
     results = cut_lineage(texts.join(results, "text_key", "left"), "kept-parts")
     # A text that stands there twice is repeated from end to end if it holds a window at all.
@@ -196,6 +195,39 @@ def remove_repeats(docs: DataFrame, unit: str, length: int, doc_id: str = "doc_i
     )
 
 
+def remove_repeats(docs: DataFrame, unit: str, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """What is left of each text without the windows of ``length`` units that also start elsewhere.
+
+    Returns one row a document: ``doc_id``, ``n`` units, ``n_removed``, ``n_spans``
+    (unbroken removed parts) and ``kept_sha256`` of the rest.  Words are joined by
+    one space.  Windows are judged on the input and never cross texts.
+    """
+    elements, kept = UNITS[unit]
+
+    @F.pandas_udf("n_removed long, n_spans long, kept_sha256 string")
+    def cut(texts: pd.Series, whole: pd.Series, chosen: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+        rows = []
+        for value, found, full, single, ids in zip(texts, elements(texts), whole, chosen, repeated):
+            chunks = Chunks(found, length)
+            places = chunks.places(np.sort(single))
+            places = places[np.isin(chunks.windows[places], np.asarray(ids, dtype=np.int64).astype(np.uint64))]
+            change = np.zeros(chunks.size + 1, dtype=np.int64)
+            for starts in (places, chunks.places(np.sort(full))):
+                np.add.at(change, starts, 1)
+                np.add.at(change, starts + length, -1)
+            removed = np.cumsum(change)[:-1] > 0
+            spans = np.count_nonzero(removed & ~np.concatenate([[False], removed[:-1]]))
+            rows.append((np.count_nonzero(removed), spans, hashlib.sha256(kept(value, ~removed)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept_sha256"])
+
+    rows = keyed_texts(docs, doc_id, text)
+    scanned, pairs, chunks = scan_chunks(rows, unit, length)
+    repeated = pairs.join(chunks.where("again").select("ids"), "ids", "left_semi")
+    touched = compare_windows(rows, chunks, repeated, unit, length)
+    results = touched.select("text_key", cut("text", "whole", "chosen", "repeated").alias("r")).select("text_key", "r.*")
+    return kept_rows(scanned, results, length)
+
+
 def _found_again(ids: DataFrame) -> DataFrame:
     """For each text, those of its identifiers that stand in more than one row."""
     often = ids.groupBy("id").agg(F.count("*").alias("times")).where("times > 1").select("id")

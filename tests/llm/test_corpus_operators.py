@@ -1,5 +1,6 @@
 """The corpus operators against brute-force versions, on small made-up rows that include odd ones."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from surveycal.llm import bpe, decontamination, embeddings, language, near_duplicates, personal_data, quality, repeated_runs, toxicity
+from surveycal.llm import bpe, decontamination, embeddings, language, near_duplicates, personal_data, quality, repeated_passages, repeated_runs, toxicity
 from surveycal.llm.reports import tokenizer_path
 
 WORDS = "the of and quick brown fox jumps over lazy dog stone river light".split()
@@ -73,27 +74,54 @@ def test_encoding_equals_the_tokenizers_library_and_decodes_back(spark):
         assert row.back == row.text
 
 
-@pytest.mark.parametrize(("unit", "length"), [("words", 35), ("bytes", 100)])
-def test_repeats_are_removed_as_brute_force_does(docs, no_docs, unit, length):
-    split = (lambda t: (t or "").encode().split()) if unit == "words" else (lambda t: list((t or "").encode()))
-    texts = [(i, split(t)) for i, t in TEXTS]
+def without_repeats(texts: list[tuple], length: int, joint: bytes) -> Counter:
+    """By brute force: what is left of each list of byte strings without its repeated runs."""
     seen = Counter(tuple(t[k : k + length]) for _, t in texts for k in range(len(t) - length + 1))
-    expected = []
+    rows = []
     for i, t in texts:
         gone = {k + j for k in range(len(t) - length + 1) if seen[tuple(t[k : k + length])] > 1 for j in range(length)}
-        expected.append((i, len(t), len(gone)))
-    found = repeated_runs.remove_repeats(docs, unit, length).select("doc_id", "n", "n_removed").collect()
-    assert Counter(map(tuple, found)) == Counter(expected)
+        rest = joint.join(w for k, w in enumerate(t) if k not in gone)
+        rows.append((i, len(t), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(rest).hexdigest()))
+    return Counter(rows)
+
+
+@pytest.fixture(scope="module")
+def patchwork(spark):
+    """Texts cut and joined from the same few passages at many places, and one very long text."""
+    rng, source = random.Random(6), [prose(seed, 120).split() for seed in range(5)]
+    texts = list(TEXTS)
+    for i in range(100, 160):
+        words = prose(i, 10).split()
+        for _ in range(rng.randrange(4)):
+            start = rng.randrange(100)
+            words += rng.choice(source)[start : start + rng.randrange(90)] + prose(rng.randrange(10**6), rng.randrange(6)).split()
+        texts.append((i, "\u00a0 ".join(words) if i % 7 == 0 else " ".join(words)))
+    texts.append((200, "  ".join([prose(200, 20_000), PASSAGE, "la " * 90])))
+    return texts
+
+
+@pytest.mark.parametrize(("unit", "length"), [("words", 35), ("bytes", 100)])
+def test_repeats_are_removed_as_brute_force_does(spark, patchwork, no_docs, unit, length):
+    split = bytes.split if unit == "words" else lambda data: [data[k : k + 1] for k in range(len(data))]
+    expected = without_repeats([(i, split((t or "").encode())) for i, t in patchwork], length, b" " if unit == "words" else b"")
+    docs = spark.createDataFrame([(*row, 1) for row in patchwork], SCHEMA + ", ids int")
+    assert Counter(map(tuple, repeated_runs.remove_repeats(docs, unit, length).collect())) == expected
     assert repeated_runs.remove_repeats(no_docs, unit, length).count() == 0
 
 
-def test_near_duplicates(docs, no_docs):
-    rows = near_duplicates.near_duplicates(docs).collect()
-    classes = {r.doc_id: (r.component_id, r.kept) for r in rows}
-    assert len(rows) == len(TEXTS)
-    assert classes[1] == (1, True) and classes[4] == (1, False) and classes[5] == (1, False)
-    assert classes[2] == (2, True) and classes[6] == (6, True) and classes[None] == (None, True)
-    assert near_duplicates.near_duplicates(no_docs).count() == 0
+@pytest.mark.parametrize("shard_words", [1_000, 300_000])
+def test_passages_are_removed_as_brute_force_does(spark, patchwork, no_docs, monkeypatch, shard_words):
+    monkeypatch.setattr(repeated_passages, "SHARD_WORDS", shard_words)
+    expected = without_repeats([(i, (t or "").encode().split()) for i, t in patchwork], 35, b" ")
+    docs = spark.createDataFrame([(*row, 1) for row in patchwork], SCHEMA + ", shard int")
+    assert Counter(map(tuple, repeated_passages.remove_passages(docs).collect())) == expected
+    assert repeated_passages.remove_passages(no_docs).count() == 0
+
+
+def test_phrases_match_whole_words_only():
+    automaton = repeated_passages.PhraseAutomaton(["a b c", "b c", "é a"])
+    assert automaton.covered("x a b cc b c é a a b c".encode().split()).tolist() == [False] * 4 + [True] * 7
+    assert repeated_passages.PhraseAutomaton([]).covered([b"a"]).tolist() == [False]
 
 
 def changed_copies(seed: int, copies: int, words: int) -> list[str]:

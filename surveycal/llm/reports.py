@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveycal.llm import bpe, decontamination, embeddings, language, near_duplicates, nearest_vectors, personal_data, quality, repeated_passages, repeated_runs, toxicity
+from surveycal.llm import bpe, decontamination, embeddings, language, near_duplicates, nearest_vectors, personal_data, quality, repeated_runs, toxicity
+from surveycal.llm.repeated_passages import remove_passages
 from surveycal.llm.training import held_out
 from surveycal.session import join_path
 
@@ -104,7 +105,7 @@ def _count_of(spans: Column, kind: str) -> Column:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of 35 words that also stand elsewhere."""
-    cut = repeated_passages.remove_passages(read_table(spark, folder, "documents"), 35)
+    cut = remove_passages(read_table(spark, folder, "documents"), 35)
     return cut.select("doc_id", F.col("n").alias("n_words"), "n_removed", "kept_sha256")
 
 

@@ -108,7 +108,7 @@ def remove_passages(docs: DataFrame, length: int = 35, doc_id: str = "doc_id", t
     shards = 1 + (scanned.agg(F.sum("n")).first()[0] or 0) // SHARD_WORDS
     shard = F.pmod("text_key", F.lit(shards)).alias("shard")
     holders = cut_lineage(pairs.join(phrases.select("ids"), "ids", "left_semi").select("text_key", "ids", shard), "phrase-holders")
-    wanted = holders.select("shard", "ids").distinct().join(phrases, "ids").select("shard", "phrase").distinct()
+    wanted = holders.select("shard", "ids").distinct().join(phrases, "ids").select("shard", "phrase")
     texts = rows.join(holders.select("text_key").distinct().hint("merge"), "text_key", "left_semi").dropDuplicates(["text_key"])
     located = texts.select(shard, "text_key", "text").groupBy("shard").cogroup(wanted.groupBy("shard"))
     results = located.applyInPandas(locate, "text_key long, n_removed long, n_spans long, kept_sha256 string")

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveycal.llm.training import bounded_sample, held_out
+from surveycal.llm.training import drawn, held_out
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -28,20 +28,25 @@ MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 
 
 def ngram_buckets(points: np.ndarray) -> Iterator[np.ndarray]:
-    """Buckets of the runs of one, two and three code points."""
+    """Buckets of the runs of one, two and three code points that start in a slice."""
     total = np.zeros(len(points), dtype=np.uint32)
     for order, factor in enumerate(MULTIPLIERS):
         if len(points) <= order:
             return
         total = total[: len(points) - order] * np.uint32(31) + points[order:] * factor
-        yield (total ^ (total >> np.uint32(15))) * factor >> np.uint32(17)
+        own = total[:SLICE_CHARS]
+        yield (own ^ (own >> np.uint32(15))) * factor >> np.uint32(17)
 
 
 def slices(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each text's place and its code points, in slices of bounded length."""
+    """Each text's place and its code points, in slices of bounded length.
+
+    A slice also holds the first two code points of the next, for the runs that cross the border.
+    """
     for i, text in enumerate(texts):
-        for start in range(0, len(text or ""), SLICE_CHARS):
-            part = text[start : start + SLICE_CHARS].lower()
+        text = (text or "").lower()
+        for start in range(0, len(text), SLICE_CHARS):
+            part = text[start : start + SLICE_CHARS + 2]
             yield i, np.frombuffer(part.encode("utf-32-le", "replace"), dtype=np.uint32)
 
 
@@ -71,32 +76,34 @@ class LanguageModel:
         return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, chance, 0.0)
 
 
-def fit_language(docs: DataFrame, max_rows: int = 20_000) -> LanguageModel:
-    """Count n-grams in about ``max_rows`` documents with a language, outside the held-out third.
+def fit_language(docs: DataFrame, max_rows: int = 5_000) -> LanguageModel:
+    """Count n-grams in about ``max_rows`` documents of each language, outside the held-out third.
 
-    The counts that reach the driver have at most one row for each language and bucket.
+    Rare languages are so learned from all their documents.  How common a language
+    is gets counted over all documents.  The counts that reach the driver have at most one row for each language and bucket.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             languages = batch["lang"].tolist()
-            for lang in languages:
-                counts.setdefault(lang, np.zeros(BUCKETS + 1, dtype=np.int64))[BUCKETS] += 1
             for i, points in slices(batch["text"]):
                 for buckets in ngram_buckets(points):
-                    counts[languages[i]][:BUCKETS] += np.bincount(buckets, minlength=BUCKETS)
+                    counts.setdefault(languages[i], np.zeros(BUCKETS, dtype=np.int64))
+                    counts[languages[i]] += np.bincount(buckets, minlength=BUCKETS)
         for lang, values in counts.items():
             present = np.flatnonzero(values)
             yield pd.DataFrame({"lang": lang, "bucket": present, "n": values[present]})
 
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    sample = bounded_sample(known.select("lang", "text"), max_rows)
-    rows = sample.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(rows["lang"].unique())
-    counts = np.zeros((BUCKETS + 1, len(languages)))
-    counts[rows["bucket"], rows["lang"].map({x: i for i, x in enumerate(languages)}).astype(int)] = rows["n"]
-    seen, documents = counts[:BUCKETS] + 0.5, counts[BUCKETS]
+    totals = {r["lang"]: r["total"] for r in known.groupBy("lang").agg(F.count("*").alias("total")).collect()}
+    large = [F.lit(x) for lang, total in totals.items() if total > max_rows for x in (lang, max_rows / total)]
+    sample = known.where(drawn(F.coalesce(F.create_map(*large)[F.col("lang")], F.lit(1.0)))) if large else known
+    rows = sample.select("lang", "text").mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    languages = sorted(totals)
+    seen = np.full((BUCKETS, len(languages)), 0.5)
+    seen[rows["bucket"], rows["lang"].map({x: i for i, x in enumerate(languages)}).astype(int)] += rows["n"]
+    documents = np.array([totals[x] for x in languages], dtype=float)
     return LanguageModel(languages, np.log(documents / max(documents.sum(), 1)), np.log(seen / seen.sum(axis=0)))
 
 

@@ -175,7 +175,8 @@ def all_spans(text: str, field: SpanField) -> list[tuple[Span, bool]]:
 def fit_field(docs: DataFrame, text: str = "text", max_rows: int = 4_000, max_examples: int = 300) -> SpanField:
     """Learn from the pattern matches in about ``max_rows`` documents that hold digits or an ``@``.
 
-    At most ``max_examples`` of the short regions found there come to the driver.
+    Runs of marked words are cut into regions of up to twelve.  At most
+    ``max_examples`` regions come to the driver.
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,15 +184,16 @@ def fit_field(docs: DataFrame, text: str = "text", max_rows: int = 4_000, max_ex
             found = []
             for value in batch["text"]:
                 base = pattern_spans(value)
-                for words in regions(value):
+                for words in (region[i : i + 12] for region in regions(value) for i in range(0, len(region), 12)):
                     start, end = words[0][0], words[-1][1]
-                    if len(words) <= 12 and end - start <= 300:
-                        inside = [(k, s - start, e - start) for k, s, e in base if start <= s and e <= end]
+                    touching = [(k, s, e) for k, s, e in base if s < end and e > start]
+                    if end - start <= 300 and all(start <= s and e <= end for _, s, e in touching):
+                        inside = [(k, s - start, e - start) for k, s, e in touching]
                         found.append((value[start:end], [v for s in inside for v in s]))
             yield pd.DataFrame(found, columns=["region", "spans"])
 
     marked = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    found = bounded_sample(marked, max_rows).mapInPandas(examples, "region string, spans array<int>").dropDuplicates(["region"])
+    found = bounded_sample(marked, max_rows, "text").mapInPandas(examples, "region string, spans array<int>").dropDuplicates(["region"])
     # Half of the examples have a span, so that the kinds are seen often enough.
     rows = [r for has in (True, False) for r in found.where((F.size("spans") > 0) == has).orderBy(F.xxhash64("region")).limit(max_examples // 2).collect()]
     prepared = []

@@ -12,10 +12,15 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.coalesce(F.crc32(column.cast("string")) % 3 == 1, F.lit(False))
 
 
-def bounded_sample(rows: DataFrame, max_rows: int, seed: int = 7) -> DataFrame:
-    """About ``max_rows`` random rows, or all rows if there are no more than that."""
+def drawn(share: Column, key: str = "doc_id") -> Column:
+    """Whether a row falls into a sample of the given share. That depends on its key alone, not on how files are laid out."""
+    return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < share * F.lit(1 << 30)
+
+
+def bounded_sample(rows: DataFrame, max_rows: int, key: str = "doc_id") -> DataFrame:
+    """About ``max_rows`` rows, drawn by ``key``, or all rows if there are no more than that."""
     total = rows.count()
-    return rows if total <= max_rows else rows.where(F.rand(seed) < max_rows / total)
+    return rows if total <= max_rows else rows.where(drawn(F.lit(max_rows / total), key))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, columns: list[str], max_rows: int) -> DataFrame:

@@ -203,6 +203,21 @@ def test_pattern_matches_of_personal_data():
     assert personal_data.pattern_spans("") == []
 
 
+def test_the_span_field_adds_numbers_with_odd_separators(spark):
+    # Invented numbers. The last text has slashes, which no pattern allows.
+    rng = random.Random(3)
+    texts = [f"call +1 555 {rng.randrange(100, 999)} {rng.randrange(1000, 9999)} about item{i} in room {i}" for i in range(60)]
+    texts += [None, "", "call +1/555/010/9999 about item7"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA + ", kind string")
+    field = personal_data.fit_field(docs)
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs, field).collect()}
+    assert found[60].personal == found[61].personal == []
+    assert [(s.kind, texts[62][s.start : s.end], s.by_pattern) for s in found[62].personal] == [("phone", "+1/555/010/9999", False)]
+    assert all([s.by_pattern for s in found[i].personal] == [True] for i in range(60))
+    assert personal_data.fit_field(docs, max_rows=20).weights.any()
+    assert not personal_data.fit_field(docs.limit(0)).weights.any()
+
+
 def test_vector_links(spark):
     rng = random.Random(4)
     base = [rng.gauss(0, 1) for _ in range(16)]
@@ -260,3 +275,21 @@ def test_classifiers_on_held_out_rows_and_without_labels(spark, sf001, docs, no_
 def test_signs_that_count_are_no_letters():
     model = language.LanguageModel(["en"], np.zeros(1), np.zeros((language.BUCKETS, 1)))
     assert model.predict(["①", "½ ²", "Ⅳ", "12_3", "", None, "é", "語"])[0] == ["und"] * 6 + ["en"] * 2
+
+
+def test_runs_across_slices_count_once(monkeypatch):
+    def all_buckets(text):
+        return Counter(b for _, points in language.slices([text]) for buckets in language.ngram_buckets(points) for b in buckets.tolist())
+
+    text = prose(1, 20)
+    whole = all_buckets(text)
+    monkeypatch.setattr(language, "SLICE_CHARS", 7)
+    assert all_buckets(text) == whole
+
+
+def test_rare_languages_are_learned(spark):
+    texts = [(i, prose(i, 8), "en") for i in range(600)] + [(i, "ein kleiner grüner Vogel singt", "de") for i in range(600, 606)]
+    docs = spark.createDataFrame(texts, SCHEMA + ", lang string")
+    model = language.fit_language(docs, max_rows=20)
+    assert model.languages == ["de", "en"] and np.exp(model.log_prior[1]) > 0.98
+    assert model.predict(["grüner Vogel", "the quick brown fox"])[0] == ["de", "en"]

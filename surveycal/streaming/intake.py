@@ -17,6 +17,9 @@ folder; nothing is overwritten.  A batch replayed after a failure (the
 streaming checkpoint re-delivers it) writes an identical second copy, which the
 readers absorb: versions are counted distinct, and the current table keeps
 each id's row from its highest epoch, where copies are equal.
+
+A batch takes all files that have arrived since the last one.  Since it reads the
+earlier rows of its people, a batch per file would read the tables once per file.
 """
 
 from __future__ import annotations
@@ -64,13 +67,12 @@ class RespondentIntake:
             pairs.write.mode("errorifexists").parquet(join_path(self.versions_dir, f"epoch={epoch}", attempt))
             ids = rows.select("id").distinct()
 
-            candidates = _latest_per_id(rows)
+            merged = _latest_per_id(rows)
             previous = _read_epochs(self.spark, self.current_dir, below=epoch)
             if previous is not None:
                 prior = previous.join(ids, "id", "left_semi")
                 prior = _latest_per_id(prior.select("epoch", "id", "submitted_at", *PAYLOAD), "epoch").drop("epoch")
-                candidates = candidates.unionByName(prior.select(*candidates.columns))
-            merged = _latest_per_id(candidates)
+                merged = _latest_per_id(merged.unionByName(prior.select(*merged.columns)))
 
             seen = _read_epochs(self.spark, self.versions_dir)
             seen = seen.where(F.col("epoch") <= epoch).join(ids, "id", "left_semi")
@@ -95,21 +97,19 @@ def start_intake(
     table_dir: str,
     checkpoint_location: str,
     file_glob: str = "*.parquet",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the intake stream over upload files in ``source_dir``.
 
     ``available_now`` processes every file present and stops (a scheduled
     batch-style run); otherwise the query keeps running and picks up new files.
+    ``files_per_trigger`` limits the files of one batch.
     """
-    schema = struct_of(RESPONDENT_FIELDS)
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(struct_of(RESPONDENT_FIELDS)).option("pathGlobFilter", file_glob)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(source_dir)
     intake = RespondentIntake(spark, table_dir)
     writer = stream.writeStream.foreachBatch(intake.process_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -78,3 +78,13 @@ def test_a_table_of_many_files_is_read_whole(spark, odd_dir, tmp_path):
     of_one = stream_respondent_intake(spark, odd_dir)
     assert of_files.count() == of_one.count() > 0
     assert not of_files.exceptAll(of_one).head(1)
+
+
+def test_many_files_are_merged_in_one_batch(spark, tmp_path):
+    # A batch reads the earlier rows of its people, so a batch per file would read the table once per file.
+    uploads = spark.range(40).selectExpr("id % 10 as id", "timestamp_seconds(1700000000 + id) as submitted_at", "cast(id as string) as hh_id")
+    uploads.repartition(8).write.parquet(str(tmp_path / "uploads"))
+    start_intake(spark, str(tmp_path / "uploads"), str(tmp_path / "table"), str(tmp_path / "ckpt")).awaitTermination()
+    assert os.listdir(tmp_path / "table" / "current") == ["epoch=0"]
+    got = {r["id"]: (r["hh_id"], r["versions"]) for r in RespondentIntake(spark, str(tmp_path / "table")).current().collect()}
+    assert got == {i: (str(30 + i), 4) for i in range(10)}

@@ -188,3 +188,13 @@ def test_effective_sample_size_by_area_and_total(spark):
     total = got[(None, True)]
     assert total["respondents"] == 5 and total["total_weight"] == 11.0
     assert total["effective_n"] == pytest.approx(121 / 31)
+
+
+def test_current_rows_carry_only_the_named_columns(spark):
+    from surveycal.operators.prepare import latest_respondents
+
+    rows = [(1, "1", "2023-01-01", 5, "a"), (1, "1", "2023-01-02", 7, "b"), (2, "2", "2023-01-01", None, "c")]
+    raw = spark.createDataFrame(rows, "id long, studyid string, submitted_at string, gen int, city string")
+    got = latest_respondents(raw, ["gen"])
+    assert got.columns == ["studyid", "id", "gen", "submitted_at", "n_uploads"]
+    assert sorted(map(tuple, got.collect())) == [("1", 1, 7, "2023-01-02", 2), ("2", 2, None, "2023-01-01", 1)]

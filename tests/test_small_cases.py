@@ -198,3 +198,12 @@ def test_current_rows_carry_only_the_named_columns(spark):
     got = latest_respondents(raw, ["gen"])
     assert got.columns == ["studyid", "id", "gen", "submitted_at", "n_uploads"]
     assert sorted(map(tuple, got.collect())) == [("1", 1, 7, "2023-01-02", 2), ("2", 2, None, "2023-01-01", 1)]
+
+
+def test_memory_for_current_rows_follows_the_partition_size(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "UPLOADS_PER_PARTITION", 100)
+    raw = spark.range(2000).selectExpr("id % 1000 id", "timestamp_seconds(id) submitted_at", "id answer")
+    latest = prepare.latest_respondents(raw)
+    sizes = latest.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 15 and max(r["count"] for r in sizes) < 150
+    assert latest.where("answer = id + 1000 and n_uploads = 2").count() == 1000

@@ -207,3 +207,10 @@ def test_memory_for_current_rows_follows_the_partition_size(spark, monkeypatch):
     sizes = latest.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 15 and max(r["count"] for r in sizes) < 150
     assert latest.where("answer = id + 1000 and n_uploads = 2").count() == 1000
+
+
+def test_melted_answers_are_grouped_by_person_without_another_shuffle(spark):
+    raw = spark.createDataFrame([("a", 1, None), ("a", 1, 3), ("b", None, 2)], "studyid string, q41gen_c01 int, q41gen_c02 int")
+    flags = recode.gender_flags(prepare.responses_long(raw, columns="q41gen"))
+    assert flags._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r["studyid"]: r["gdr_count"] for r in flags.collect()} == {"a": 2, "b": 1}

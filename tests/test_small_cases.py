@@ -214,3 +214,15 @@ def test_melted_answers_are_grouped_by_person_without_another_shuffle(spark):
     flags = recode.gender_flags(prepare.responses_long(raw, columns="q41gen"))
     assert flags._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert {r["studyid"]: r["gdr_count"] for r in flags.collect()} == {"a": 2, "b": 1}
+
+
+def test_birth_dates_are_read_once_to_choose_complete_answers(spark):
+    split = spark.createDataFrame(
+        [("a", "sampled", 1, 10, "h", 1, 1990), ("b", "sampled", 1, 10, "h", 1, 19900230), ("c", "sampled", 1, 10, "h", 1, 20250101)],
+        "studyid string, cohort string, gen int, chsa_pre_2023 int, hh_id string, aq2hh_size_calc int, adob long",
+    )
+    for cohort in (prepare.complete_sampled_cohort, prepare.complete_self_selected_cohort):
+        kept = cohort(split.withColumn("cohort", F.lit("sampled" if cohort is prepare.complete_sampled_cohort else "self_selected")))
+        filters = [x for x in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x and "date" in x]
+        assert filters and all(x.count("datediff") == 1 for x in filters)
+        assert [r["studyid"] for r in kept.collect()] == ["a"]

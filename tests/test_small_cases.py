@@ -1,12 +1,14 @@
 """Hand-checked cases for recodes, dates, weights, raking and trimming (rows built here)."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from surveycal.operators import calibrate, prepare, recode, weights
 from surveycal.operators.calibrate import CalibrationError
+from surveycal.plans import queries
 
 
 def test_birth_dates_and_ages(spark):
@@ -226,3 +228,30 @@ def test_birth_dates_are_read_once_to_choose_complete_answers(spark):
         filters = [x for x in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x and "date" in x]
         assert filters and all(x.count("datediff") == 1 for x in filters)
         assert [r["studyid"] for r in kept.collect()] == ["a"]
+
+
+def test_people_are_read_once_for_their_households_weights(spark):
+    people = spark.range(40).selectExpr(
+        "cast(id as string) studyid", "cast(id div 2 as string) hh_id", "cast(1 + id % 4 div 2 as int) chsa_pre_2023", "2 size"
+    )
+    frame = spark.createDataFrame([(1, 100, 20), (2, 300, 10)], "chsa int, census_hh int, sampled_hh int")
+    weighted = weights.nonresponse_weights(people, frame)
+    assert weighted._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    totals = {r["chsa_pre_2023"]: r["w"] for r in weighted.groupBy("chsa_pre_2023").agg(F.sum(F.col("adj1") * F.col("adj2")).alias("w")).collect()}
+    # Every household stands for its share of those sampled, and for both of its members.
+    assert totals == pytest.approx({1: 2 * 20, 2: 2 * 10})
+
+
+def test_raked_and_trimmed_weights_are_not_written_for_everyone(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(queries, "cut_lineage", lambda df, name="table": written.append(name) or df)
+    inputs = object.__new__(queries.Inputs)
+    inputs.final = spark.range(400).selectExpr(
+        "cast(id as string) studyid", "1 chsa_pre_2023", "cast(id as string) hh_id", "if(id % 2 = 0, 'young', 'old') age_group",
+        "if(id % 3 = 0, 'Men+', 'Women+') gender", "1D base_wt", "1D adj1", "1D adj2", "1D + id % 100 final_wt",
+    )
+    census = [("young", "Total", 3000), ("old", "Total", 2000), ("Total", "Men+", 2400), ("Total", "Women+", 2600)]
+    inputs.tables = SimpleNamespace(census=spark.createDataFrame(census, "age_group string, gender string, freq long"))
+    row = inputs.weighted.agg(F.count("*"), F.sum("wt_rake"), F.sum("wt_rake_trim"), F.max("wt_rake") > F.max("wt_rake_trim")).first()
+    assert tuple(row) == (400, pytest.approx(5000, abs=2), pytest.approx(5000, abs=2), True)
+    assert written == []
